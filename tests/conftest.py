@@ -14,7 +14,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from tillscope.session import build_session  # noqa: E402
+from tillscope.session import build_session, ship_package
 
 SOURCE_TABLES = (
     "till_exports", "stores", "product_categories", "products", "price_revisions", "finance_monthly",
@@ -39,6 +39,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ship_package(session)
     yield session
 
 

@@ -558,3 +558,27 @@ def interval_issues(prices: DataFrame) -> DataFrame:
 def price_interval_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and overlaps in the effective intervals of price revisions."""
     return interval_issues(read_table(spark, data_dir, "price_revisions"))
+
+
+def federated_category_revenue(
+    spark: SparkSession,
+    curated_path: str,
+    jdbc_url: str,
+    products_table: str = "PRODUCTS",
+    categories_table: str = "PRODUCT_CATEGORIES",
+    store_id: str = "S05",
+    year: int = 2025,
+    month: int = 10,
+) -> DataFrame:
+    """Revenue by store and category for one store-month of the curated Parquet table,
+    joined with product masters read live from a database over JDBC.
+
+    Only the store-month partition of the sales is read; the masters are read
+    in place, never copied.
+    """
+    from tillscope.sources.jdbc import read_jdbc_table
+
+    lines = read_curated(spark, curated_path, store_id, year, month).where(in_month(F.col("business_date"), year, month))
+    products = read_jdbc_table(spark, jdbc_url, products_table).select("product_code", "category_id", "valid_from", "valid_to")
+    categories = read_jdbc_table(spark, jdbc_url, categories_table).select("category_id", "category_name")
+    return category_revenue(lines, products, categories)
