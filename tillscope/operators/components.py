@@ -18,17 +18,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = both.select(F.col("u").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        spread = both.join(labels.select(F.col("node").alias("u"), "label"), "u").select(F.col("v").alias("node"), "label")
-        nearest = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        neighbour = both.join(labels.select(F.col("node").alias("u"), F.col("label").alias("nl")), "u").select(
+            F.col("v").alias("node"), F.col("nl").alias("label")
+        )
+        nearest = labels.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        hop = nearest.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (
-            nearest.alias("n")
-            .join(nearest.select(F.col("node").alias("l"), F.col("label").alias("l2")).alias("j"), F.col("n.label") == F.col("j.l"), "left")
-            .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("j.l2"), F.col("n.label"))).alias("label"))
+            nearest.join(hop, "label", "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        old = labels.select("node", F.col("label").alias("old"))
+        changed = jumped.join(old, "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
             break
