@@ -167,3 +167,14 @@ def test_cap_sweep_never_rises_as_cap_tightens(spark):
     for wide, tight in zip(order, order[1:]):
         assert rows[tight].candidate_work <= rows[wide].candidate_work
         assert rows[tight].same_pairs_retrieved <= rows[wide].same_pairs_retrieved
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_counts_match_sql(spark, name):
+    from tillscope.plans import notices_sql
+
+    from .conftest import assert_same_rows, duck_for
+
+    con = duck_for(folder(name))
+    assert_same_rows(N.label_counts(spark, folder(name)), con, notices_sql.LABEL_COUNTS_SQL)
+    assert_same_rows(N.top_portals(spark, folder(name)), con, notices_sql.TOP_PORTALS_SQL)

@@ -35,15 +35,23 @@ def decimal_or_null(col: Column, precision: int, scale: int) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(f"decimal({precision},{scale})"))
 
 
+# Shape of each accepted timestamp format; a value is parsed only with the
+# format its shape matches, so parsing never tries (and fails) other formats.
+_TS_SHAPES = (
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
+    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "dd-MM-yyyy HH:mm:ss"),
+)
+
+
 def parse_ts(col: Column) -> Column:
     """Integer epoch seconds, else one of ``TS_FORMATS``, all UTC; else null."""
     text = strip_ws(col)
     epoch = text.try_cast("bigint")
-    as_epoch = F.when(
-        text.rlike(r"^[+-]?[0-9]+$") & (F.abs(epoch) <= _MAX_EPOCH), F.timestamp_seconds(epoch)
-    )
-    as_text = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TS_FORMATS])
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), as_epoch).otherwise(as_text)
+    parsed = F.when(text.rlike(r"^[+-]?[0-9]+$"), F.when(F.abs(epoch) <= _MAX_EPOCH, F.timestamp_seconds(epoch)))
+    for shape, fmt in _TS_SHAPES:
+        parsed = parsed.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
+    return parsed
 
 
 def line_revenue(qty: Column, price: Column, line_type: Column, types=REVENUE_LINE_TYPES) -> Column:

@@ -24,7 +24,7 @@ from tillscope.operators.similarity_join import (
     similar_pairs,
     verify,
 )
-from tillscope.session import new_work_dir
+from tillscope.session import new_work_dir, task_slots
 from tillscope.sources.reports import write_report
 from tillscope.sources.tables import distinct_rows, read_table
 
@@ -42,8 +42,13 @@ SURVIVAL_EDGES = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 
 def notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per notice_id."""
-    return distinct_rows(read_table(spark, data_dir, "notices"), "notice_id")
+    """One row per notice_id, spread over the task slots for the text stages that follow.
+
+    Copies are removed with map-side combining first; the round-robin spread
+    then keeps adaptive execution from packing the whole corpus into one or two
+    tasks ahead of the CPU-heavy normalisation and MinHash.
+    """
+    return distinct_rows(read_table(spark, data_dir, "notices"), "notice_id").repartition(task_slots(spark))
 
 
 def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +73,25 @@ def signed(shingle_df: DataFrame) -> DataFrame:
     return shingle_df.withColumn("signature", minhash_signature(shingle_hashes(F.col("shingles_5"))))
 
 
+def pair_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices named by some labelled pair: the only ones pair reports need features for."""
+    pairs = read_table(spark, data_dir, "labelled_pairs")
+    ids = pairs.select(F.col("notice_id_a").alias("notice_id")).unionByName(pairs.select(F.col("notice_id_b").alias("notice_id")))
+    return notices(spark, data_dir).join(ids.distinct(), "notice_id", "left_semi")
+
+
+def pair_feature_table(spark: SparkSession, data_dir: str, with_signature: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Shingles (and signatures) of the notices named by labelled pairs, computed once.
+
+    The result is checkpointed because every pair report reads it twice (for
+    both sides of each pair).
+    """
+    feats = shingled(pair_notices(spark, data_dir), keep=keep)
+    if with_signature:
+        feats = signed(feats)
+    return feats.checkpoint()
+
+
 def attach(pairs: DataFrame, features: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Adds ``<col>_a`` and ``<col>_b`` for both notices of each pair; an unknown id is an error."""
     fa = features.select(F.col("notice_id").alias("_ida"), *[F.col(c).alias(f"{c}_a") for c in cols], F.lit(True).alias("_ka"))
@@ -96,7 +120,7 @@ def notice_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled pairs with exact 3- and 5-shingle Jaccard."""
-    feats = shingled(notices(spark, data_dir), keep=())
+    feats = pair_feature_table(spark, data_dir)
     rows = attach(labelled_pairs(spark, data_dir), feats, ["shingles_3", "shingles_5"])
     return rows.select(
         F.col("notice_id_a").alias("id_a"),
@@ -109,9 +133,9 @@ def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_similarity(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Exact Jaccard of every labelled pair at shingle sizes 3 and 5; also written as a CSV report."""
-    path = report_path or new_work_dir(spark, "pair_similarity")
-    write_report(scored_pairs(spark, data_dir), path)
-    return scored_pairs(spark, data_dir)
+    scored = scored_pairs(spark, data_dir)
+    write_report(scored, report_path or new_work_dir(spark, "pair_similarity"))
+    return scored
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +230,7 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = signed(shingled(notices(spark, data_dir), keep=()))
+    feats = pair_feature_table(spark, data_dir, with_signature=True)
     rows = attach(labelled_pairs(spark, data_dir), feats, ["shingles_5", "signature"])
     exact = jaccard(F.col("shingles_5_a"), F.col("shingles_5_b"))
     est = agreement(F.col("signature_a"), F.col("signature_b"))
@@ -217,8 +241,9 @@ def pair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_pair_errors(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Exact 5-shingle Jaccard against the MinHash estimate for every labelled pair; also written as CSV."""
-    write_report(pair_errors(spark, data_dir), report_path or new_work_dir(spark, "minhash_pair_errors"))
-    return pair_errors(spark, data_dir)
+    errors = pair_errors(spark, data_dir)
+    write_report(errors, report_path or new_work_dir(spark, "minhash_pair_errors"))
+    return errors
 
 
 def minhash_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +286,7 @@ def worst_estimates(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def banding_recall_sweep(spark: SparkSession, data_dir: str, splits: Sequence[tuple[int, int]] = BANDING_SPLITS) -> DataFrame:
     """Recall of labelled same pairs under several band x row splits of one signature."""
-    feats = signed(shingled(notices(spark, data_dir), keep=()))
+    feats = pair_feature_table(spark, data_dir, with_signature=True)
     same = labelled_pairs(spark, data_dir).where(F.col("label") == "same")
     rows = attach(same, feats, ["shingles_5", "signature"]).select(
         jaccard(F.col("shingles_5_a"), F.col("shingles_5_b")).alias("j"), "signature_a", "signature_b"
@@ -295,8 +320,8 @@ def _band_hit(bands: int, rows: int) -> Column:
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """48 x 8 band memberships of every notice."""
-    return lsh.lsh_index(signed(shingled(docs, keep=())).select("notice_id", "signature"))
+    """48 x 8 band memberships of every notice, materialised once (the index is read several times)."""
+    return lsh.lsh_index(signed(shingled(docs, keep=())).select("notice_id", "signature")).checkpoint()
 
 
 def stored_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -362,7 +387,7 @@ def retrieval(spark: SparkSession, data_dir: str, index: DataFrame | None = None
     counts = with_size.groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("n_none"), *[F.count_if(F.col("min_size") <= c).alias(f"n_{c}") for c in BUCKET_CAPS]
     )
-    feats = shingled(docs, keep=())
+    feats = pair_feature_table(spark, data_dir)
     rows = attach(pairs, feats, ["shingles_5"])
     rows = rows.join(counts, rows["notice_id_a"] == counts["probe_id"], "left").drop("probe_id")
     link = with_size.select(F.col("probe_id").alias("_a"), F.col("candidate_id").alias("_b"), "min_size")
@@ -385,8 +410,9 @@ def pair_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_pair_retrieval(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Per labelled pair: true similarity, whether LSH retrieves b from a, and a's candidate count."""
-    write_report(pair_retrieval(spark, data_dir), report_path or new_work_dir(spark, "lsh_pair_retrieval"))
-    return pair_retrieval(spark, data_dir)
+    result = pair_retrieval(spark, data_dir)
+    write_report(result, report_path or new_work_dir(spark, "lsh_pair_retrieval"))
+    return result
 
 
 def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -561,7 +587,7 @@ def lookup_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shingle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shingled(notices(spark, data_dir), keep=()).select("notice_id", "shingles_5")
+    return shingled(notices(spark, data_dir), keep=()).select("notice_id", "shingles_5").checkpoint()
 
 
 def exact_pairs(spark: SparkSession, data_dir: str, threshold: float = SAME_THRESHOLD) -> DataFrame:
@@ -644,8 +670,7 @@ def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The fold hashes the unordered pair, so a pair, its repeats and its reversal
     always fall in the same fold.
     """
-    docs = notices(spark, data_dir)
-    feats = shingled(docs, keep=("portal_id",))
+    feats = pair_feature_table(spark, data_dir, keep=("portal_id",))
     rows = attach(labelled_pairs(spark, data_dir), feats, ["shingles_3", "shingles_5", "n_words", "portal_id"])
 
     def containment(a: str, b: str) -> Column:

@@ -29,6 +29,7 @@ from tillscope.operators.integrity import key_uniqueness as _key_uniqueness
 from tillscope.operators.temporal import temporal_join
 from tillscope.session import new_work_dir
 from tillscope.sources.exports import name_parts, parse_exports
+from tillscope.sources.reports import write_report
 from tillscope.sources.tables import read_table
 
 CURATED_SCHEMA = T.StructType(
@@ -48,6 +49,11 @@ CURATED_SCHEMA = T.StructType(
     ]
 )
 CURATED_COLUMNS = tuple(f.name for f in CURATED_SCHEMA.fields)
+# Stored alongside the curated columns: where the kept copy of each line came from.
+SOURCE_COLUMNS = ("file_name", "line_number")
+STORED_SCHEMA = T.StructType(
+    CURATED_SCHEMA.fields + [T.StructField("file_name", T.StringType()), T.StructField("line_number", T.IntegerType())]
+)
 PARTITION_COLUMNS = ("store_id", "year", "month")
 CHECKSUM_COLUMNS = ("store_id", "business_date", "bill_no", "line_no", "product_code", "qty", "unit_price", "line_type")
 
@@ -79,7 +85,7 @@ def curated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_curated(df: DataFrame, path: str) -> None:
-    """Write curated lines as Parquet partitioned by store, year and month.
+    """Write curated lines (with the source of each kept copy) partitioned by store, year and month.
 
     Dynamic partition overwrite replaces only the store-months present in
     ``df``. The rebalance shuffles by the partition columns so each task writes
@@ -87,7 +93,7 @@ def write_curated(df: DataFrame, path: str) -> None:
     several files instead of one straggler task.
     """
     (
-        df.select(*CURATED_COLUMNS)
+        df.select(*[f.name for f in STORED_SCHEMA.fields])
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -96,6 +102,11 @@ def write_curated(df: DataFrame, path: str) -> None:
     )
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The curated table with the source columns of each kept copy."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
 def read_curated(
     spark: SparkSession,
     path: str,
@@ -104,7 +115,7 @@ def read_curated(
     month: int | None = None,
 ) -> DataFrame:
     """Read the curated table; predicates on the partition columns prune folders."""
-    df = spark.read.schema(CURATED_SCHEMA).parquet(path)
+    df = read_stored(spark, path)
     if store_id is not None:
         df = df.where(F.col("store_id") == store_id)
     if year is not None:
@@ -114,15 +125,24 @@ def read_curated(
     return df.select(*CURATED_COLUMNS)
 
 
-def ingest(raw: DataFrame, path: str) -> None:
-    """Whole idempotent load of raw export lines into the partitioned curated table."""
+def ingest(raw: DataFrame, path: str, reports: bool = False) -> None:
+    """Whole idempotent load of raw export lines into the partitioned curated table.
+
+    With ``reports`` the run also writes, next to the data (in folders Spark
+    skips when reading the table), the per-file audit of lines before, removed
+    and after de-duplication, and the content checksum of the written rows.
+    """
     write_curated(curate(parse_exports(raw)), path)
+    if reports:
+        stored = read_stored(raw.sparkSession, path)
+        write_report(audit(raw, stored), f"{path}/_audit")
+        write_report(_checksum(stored, CHECKSUM_COLUMNS), f"{path}/_checksum")
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Load ``till_exports`` into a partitioned curated table and return it read back."""
+    """Load ``till_exports`` into a partitioned curated table, with audit and checksum, and return it."""
     path = out_path or new_work_dir(spark, "curated_sales")
-    ingest(read_table(spark, data_dir, "till_exports"), path)
+    ingest(read_table(spark, data_dir, "till_exports"), path, reports=True)
     return read_curated(spark, path)
 
 
@@ -131,20 +151,25 @@ def parse_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_exports(spark, data_dir)
 
 
-def audit(raw: DataFrame) -> DataFrame:
-    """Per export file: data lines carried, lines kept by de-duplication, lines removed."""
+def audit(raw: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per export file: data lines carried, lines kept by de-duplication, lines removed.
+
+    ``kept`` holds one row per curated line with the ``file_name`` of its kept
+    copy. Raw counts need no parsing, only the header and empty lines excluded.
+    """
     text = F.regexp_replace(F.col("line_text"), "\r+$", "")
     raw_counts = (
         raw.where((F.col("line_number") > 1) & (text != ""))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("raw_rows"))
     )
-    kept_counts = curate(parse_exports(raw)).groupBy("file_name").agg(F.count(F.lit(1)).alias("kept_rows"))
+    kept_counts = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept_rows"))
     store, day = name_parts(F.col("file_name"))
+    bad = F.raise_error(F.concat(F.lit("invalid export file name "), "file_name"))
     files = raw.select("file_name").distinct().select(
         "file_name",
-        F.coalesce(store, F.raise_error(F.concat(F.lit("invalid export file name "), "file_name"))).alias("store_id"),
-        F.coalesce(day, F.raise_error(F.concat(F.lit("invalid export file name "), "file_name")).cast("date")).alias("business_date"),
+        F.coalesce(store, bad.cast("string")).alias("store_id"),
+        F.coalesce(day, bad.cast("date")).alias("business_date"),
     )
     return (
         files.join(raw_counts, "file_name", "left")
@@ -162,7 +187,8 @@ def audit(raw: DataFrame) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, kept and removed data lines per export file."""
-    return audit(read_table(spark, data_dir, "till_exports"))
+    raw = read_table(spark, data_dir, "till_exports")
+    return audit(raw, curate(parse_exports(raw)))
 
 
 _COMPARED = ("product_code", "qty", "unit_price", "line_type", "ts")

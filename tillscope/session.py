@@ -87,3 +87,22 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tillscope", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Partitions to spread CPU-heavy per-row work over: the shuffle partition count,
+    at least the cluster's default parallelism."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread_if_narrow(df):
+    """Round-robin ``df`` over ``task_slots`` partitions when its scan yields fewer.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    extra shuffle); a small file with one row group would otherwise run all of
+    its per-row parsing in a single task.
+    """
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return df.repartition(task_slots(spark))
+    return df

@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.sales import decimal_or_null, int_or_null, parse_ts, strip_ws
+from tillscope.operators.temporal import bounded_broadcast
+from tillscope.session import spread_if_narrow
+
+# Files whose header rows are shipped whole to every task; beyond this the
+# header table is joined to the lines with a shuffle on file_name.
+HEADER_BROADCAST_ROWS = 1_000_000
 
 # Header names used by some tills, mapped to the canonical column names.
 HEADER_ALIASES = {
@@ -103,8 +109,8 @@ def parse_exports(raw: DataFrame) -> DataFrame:
     empty lines are excluded. Bad numbers and timestamps become null and the
     row stays.
     """
-    lines = clean_lines(raw)
-    heads = file_headers(lines)
+    lines = clean_lines(spread_if_narrow(raw))
+    heads = bounded_broadcast(file_headers(lines), HEADER_BROADCAST_ROWS)
     data = lines.where(F.col("line_number") > 1)
     joined = data.join(heads, "file_name", "inner")
     fields = _split(F.col("line_text"), F.col("sep"))
