@@ -18,9 +18,14 @@ _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 _MAX_EPOCH = 253402300799
 
 
+# Characters trimmed from both ends of a field: space, tab, newline, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column) -> Column:
-    """Trim all leading and trailing white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Trim leading and trailing white space, tabs included (plain ``trim`` keeps tabs)."""
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def int_or_null(col: Column) -> Column:

@@ -10,7 +10,9 @@ take DataFrames so they compose and can be tested on small inputs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,7 @@ from tillscope.operators.dedup import LINE_KEY, keep_first
 from tillscope.operators.integrity import dataset_checksum as _checksum
 from tillscope.operators.integrity import key_uniqueness as _key_uniqueness
 from tillscope.operators.temporal import temporal_join
-from tillscope.session import new_work_dir
+from tillscope.session import new_work_dir, shared_root
 from tillscope.sources.exports import name_parts, parse_exports
 from tillscope.sources.reports import write_report
 from tillscope.sources.tables import read_table
@@ -79,9 +81,46 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_exports(read_table(spark, data_dir, "till_exports"))
 
 
+def export_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the export table's files (path, size, modification time); contents are not read."""
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/till_exports.parquet").select("path", "length", "modificationTime")
+    listing = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in files.collect())
+    return hashlib.sha256("\n".join(listing).encode()).hexdigest()[:24]
+
+
+def curated_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the curated table built from this export table, below the shared folder."""
+    return f"{shared_root(spark)}/curated_sales/{export_fingerprint(spark, data_dir)}"
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def curated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated sales lines, as ingestion would write them, without writing."""
-    return curate(parsed_exports(spark, data_dir)).select(*CURATED_COLUMNS)
+    """The curated sales lines, read from the materialised ingest of the current exports.
+
+    Reports over curated lines read the partitioned table that the ingest job
+    wrote for exactly these export files (keyed by their fingerprint), as a
+    warehouse would; when it does not exist yet, the ingest runs first. Any
+    change to the export files changes the key and triggers a new ingest.
+    Assumes one writer per export table at a time.
+    """
+    path = curated_path(spark, data_dir)
+    if not _complete(spark, path):
+        ingest(read_table(spark, data_dir, "till_exports"), path)
+    return read_curated(spark, path)
+
+
+def curated_month(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
+    """Curated lines of one calendar month of business date, read from that month's partitions only."""
+    curated_lines(spark, data_dir)
+    lines = read_curated(spark, curated_path(spark, data_dir), year=year, month=month)
+    return lines.where(in_month(F.col("business_date"), year, month))
 
 
 def write_curated(df: DataFrame, path: str) -> None:
@@ -140,8 +179,12 @@ def ingest(raw: DataFrame, path: str, reports: bool = False) -> None:
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Load ``till_exports`` into a partitioned curated table, with audit and checksum, and return it."""
-    path = out_path or new_work_dir(spark, "curated_sales")
+    """Load ``till_exports`` into a partitioned curated table, with audit and checksum, and return it.
+
+    By default the table is the one later reports read (see ``curated_lines``);
+    a rerun rewrites the same store-months with the same rows.
+    """
+    path = out_path or curated_path(spark, data_dir)
     ingest(read_table(spark, data_dir, "till_exports"), path, reports=True)
     return read_curated(spark, path)
 
@@ -372,8 +415,9 @@ def store_month_revenue(
     spark: SparkSession, data_dir: str, store_id: str = "S05", year: int = 2025, month: int = 10
 ) -> DataFrame:
     """Revenue of one store in one month, read from that store-month partition only."""
-    path = new_work_dir(spark, "curated_sales")
-    ingest(read_table(spark, data_dir, "till_exports"), path)
+    path = curated_path(spark, data_dir)
+    if not _complete(spark, path):
+        ingest(read_table(spark, data_dir, "till_exports"), path)
     return store_period_revenue(read_curated(spark, path, store_id, year, month), store_id, year, month)
 
 
@@ -406,7 +450,7 @@ def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly(curated: DataFrame, year: int = 2025) -> DataFrame:
     """Net revenue per calendar month of ``year``, all stores and line types."""
-    lines = curated.where(F.year("business_date") == year)
+    lines = curated.where((F.col("year") == year) & (F.year("business_date") == year))
     return lines.groupBy(
         F.month("business_date").alias("month_number"), month_name(F.col("business_date")).alias("month_name")
     ).agg(
@@ -476,13 +520,13 @@ LOOKUP_COLUMNS = (
 
 def historical_price_lookup(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3) -> DataFrame:
     """Sale lines of one month with the product version and list price in force that day."""
-    curated = curated_lines(spark, data_dir).where(in_month(F.col("business_date"), year, month))
+    curated = curated_month(spark, data_dir, year, month)
     return price_lookup(curated, read_table(spark, data_dir, "products"), read_table(spark, data_dir, "price_revisions")).select(*LOOKUP_COLUMNS)
 
 
 def historical_price_revenue(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 10) -> DataFrame:
     """Revenue of one month re-priced at the list selling price in force each day."""
-    curated = curated_lines(spark, data_dir).where(in_month(F.col("business_date"), year, month))
+    curated = curated_month(spark, data_dir, year, month)
     rows = price_lookup(curated, read_table(spark, data_dir, "products"), read_table(spark, data_dir, "price_revisions"))
     return rows.agg(revenue_of(rows, "historical_price").alias("historical_revenue"), F.count(F.lit(1)).alias("lines"))
 

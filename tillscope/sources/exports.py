@@ -109,9 +109,8 @@ def parse_exports(raw: DataFrame) -> DataFrame:
     empty lines are excluded. Bad numbers and timestamps become null and the
     row stays.
     """
-    lines = clean_lines(spread_if_narrow(raw))
-    heads = bounded_broadcast(file_headers(lines), HEADER_BROADCAST_ROWS)
-    data = lines.where(F.col("line_number") > 1)
+    heads = bounded_broadcast(file_headers(clean_lines(raw)), HEADER_BROADCAST_ROWS)
+    data = clean_lines(spread_if_narrow(raw)).where(F.col("line_number") > 1)
     joined = data.join(heads, "file_name", "inner")
     fields = _split(F.col("line_text"), F.col("sep"))
 
