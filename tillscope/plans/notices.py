@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.minhash import NUM_HASHES, agreement, minhash_signature, shingle_hashes
+from tillscope.functions.minhash import NUM_HASHES, SEED, agreement, minhash_signature, shingle_hashes
 from tillscope.functions.text import jaccard, normalize_text, text_features
 from tillscope.operators import lsh
 from tillscope.operators.components import connected_components
@@ -24,9 +24,9 @@ from tillscope.operators.similarity_join import (
     similar_pairs,
     verify,
 )
-from tillscope.session import new_work_dir, task_slots
+from tillscope.session import new_work_dir, shared_root, task_slots
 from tillscope.sources.reports import write_report
-from tillscope.sources.tables import distinct_rows, read_table
+from tillscope.sources.tables import distinct_rows, marker_exists, read_table, table_fingerprint, write_marker
 
 # Jaccard at or above which a pair is called "same".
 SAME_THRESHOLD = 0.5
@@ -324,13 +324,34 @@ def build_index(docs: DataFrame) -> DataFrame:
     return lsh.lsh_index(signed(shingled(docs, keep=())).select("notice_id", "signature")).checkpoint()
 
 
-def stored_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Build the index, store it partitioned by band and sorted by bucket key, and read it back."""
-    path = path or new_work_dir(spark, "lsh_index")
-    lsh.write_index(build_index(notices(spark, data_dir)), path)
+def index_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored index of this notices table with the current MinHash and banding settings."""
+    fp = table_fingerprint(spark, data_dir, "notices")
+    return f"{shared_root(spark)}/lsh_index/{fp}-{NUM_HASHES}h-{lsh.BANDS}x{lsh.ROWS_PER_BAND}-s{SEED}"
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(F.col("band").cast("int"), "bucket_key", "notice_id")
 
 
+def store_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Build the index of all notices and store it at ``path`` (replacing it); returns it read back."""
+    lsh.write_index(build_index(notices(spark, data_dir)), path)
+    write_marker(spark, f"{path}/_built")
+    return read_index(spark, path)
+
+
+def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index of the current notices, built first if it does not exist yet.
+
+    Index reports read this table instead of re-signing the corpus each time.
+    """
+    path = index_path(spark, data_dir)
+    if not marker_exists(spark, f"{path}/_built"):
+        return store_index(spark, data_dir, path)
+    return read_index(spark, path)
+
+
 def profile(index: DataFrame, docs: DataFrame) -> DataFrame:
     """Size, dominant portal and its member count for every bucket.
 
@@ -352,8 +373,8 @@ def hottest(profile_df: DataFrame, k: int = 20) -> DataFrame:
 
 def lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the banded LSH index; also write bucket profile and hot bucket reports."""
-    root = new_work_dir(spark, "lsh")
-    index = stored_index(spark, data_dir, f"{root}/index")
+    root = new_work_dir(spark, "lsh_reports")
+    index = store_index(spark, data_dir, index_path(spark, data_dir))
     prof = profile(index, notices(spark, data_dir))
     write_report(prof, f"{root}/bucket_profile")
     write_report(hottest(prof), f"{root}/hot_buckets")
@@ -366,12 +387,12 @@ def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other notice sharing at least one bucket with each probe (notice_id_a of labelled pairs)."""
-    return lsh.candidates(build_index(notices(spark, data_dir)), _probes(spark, data_dir))
+    return lsh.candidates(stored_index(spark, data_dir), _probes(spark, data_dir))
 
 
 def lsh_candidates_capped(spark: SparkSession, data_dir: str, caps: Sequence[int] = BUCKET_CAPS) -> DataFrame:
     """LSH candidates per cap, skipping whole buckets larger than the cap."""
-    with_size = lsh.candidates_with_bucket_size(build_index(notices(spark, data_dir)), _probes(spark, data_dir))
+    with_size = lsh.candidates_with_bucket_size(stored_index(spark, data_dir), _probes(spark, data_dir))
     return lsh.capped_candidates(with_size, caps)
 
 
@@ -380,8 +401,7 @@ def retrieval(spark: SparkSession, data_dir: str, index: DataFrame | None = None
 
     Also carries the probe's candidate count for no cap and for each bucket cap.
     """
-    docs = notices(spark, data_dir)
-    index = index if index is not None else build_index(docs)
+    index = index if index is not None else stored_index(spark, data_dir)
     pairs = labelled_pairs(spark, data_dir)
     with_size = lsh.candidates_with_bucket_size(index, pairs.select(F.col("notice_id_a").alias("probe_id")))
     counts = with_size.groupBy("probe_id").agg(
@@ -463,7 +483,7 @@ def lsh_survival_curve(spark: SparkSession, data_dir: str, report_path: str | No
 
 def bucket_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memberships, buckets and the mean, median, 95th percentile and largest bucket size."""
-    sizes = lsh.bucket_sizes(build_index(notices(spark, data_dir)))
+    sizes = lsh.bucket_sizes(stored_index(spark, data_dir))
     return sizes.agg(
         F.sum("size").cast("bigint").alias("memberships"),
         F.count(F.lit(1)).alias("buckets"),
@@ -478,8 +498,7 @@ def bucket_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and dominant portal of every LSH bucket."""
-    docs = notices(spark, data_dir)
-    return profile(build_index(docs), docs)
+    return profile(stored_index(spark, data_dir), notices(spark, data_dir))
 
 
 def hot_buckets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -490,7 +509,7 @@ def hot_buckets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def candidate_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered candidate pairs implied by the buckets (once per band) against all-pairs comparison."""
     docs = notices(spark, data_dir)
-    sizes = lsh.bucket_sizes(build_index(docs))
+    sizes = lsh.bucket_sizes(stored_index(spark, data_dir))
     work = sizes.agg(F.sum(F.col("size") * (F.col("size") - 1)).cast("bigint").alias("candidate_work"))
     n = docs.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     both = work.unionByName(n, allowMissingColumns=True).agg(
@@ -508,8 +527,7 @@ def candidate_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_cap_sweep(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Candidate work and same-pair recall with no cap and with each bucket cap, from the stored index."""
-    index = stored_index(spark, data_dir)
-    r = retrieval(spark, data_dir, index)
+    r = retrieval(spark, data_dir, stored_index(spark, data_dir))
     same = F.col("label") == "same"
     variants = [F.struct(F.lit("none").alias("bucket_cap"), F.col("n_none").alias("n"), F.col("min_size").isNotNull().alias("hit"))]
     variants += [
@@ -552,7 +570,7 @@ def append_index(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.da
     docs = notices(spark, data_dir)
     path = new_work_dir(spark, "lsh_index")
     lsh.write_index(build_index(docs.where(F.col("published_at") < F.lit(cutoff))), path)
-    full = build_index(docs).checkpoint()
+    full = stored_index(spark, data_dir)
     rows = []
     for append in (1, 2):
         before = spark.read.parquet(path).count()
@@ -573,8 +591,8 @@ def lookup(index_path: str, spark: SparkSession, band: int, bucket_key: str) ->
 
 def lookup_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the largest bucket, answered from the stored index by band and key."""
-    path = new_work_dir(spark, "lsh_index")
-    index = stored_index(spark, data_dir, path)
+    path = index_path(spark, data_dir)
+    index = stored_index(spark, data_dir)
     docs = notices(spark, data_dir)
     top = hottest(profile(index, docs), 1).select("band", "bucket_key").first()
     if top is None:

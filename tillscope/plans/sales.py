@@ -10,9 +10,7 @@ take DataFrames so they compose and can be tested on small inputs.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +30,7 @@ from tillscope.operators.temporal import temporal_join
 from tillscope.session import new_work_dir, shared_root
 from tillscope.sources.exports import name_parts, parse_exports
 from tillscope.sources.reports import write_report
-from tillscope.sources.tables import read_table
+from tillscope.sources.tables import marker_exists, read_table, table_fingerprint, write_marker
 
 CURATED_SCHEMA = T.StructType(
     [
@@ -81,24 +79,14 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_exports(read_table(spark, data_dir, "till_exports"))
 
 
-def export_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the export table's files (path, size, modification time); contents are not read."""
-    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/till_exports.parquet").select("path", "length", "modificationTime")
-    listing = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in files.collect())
-    return hashlib.sha256("\n".join(listing).encode()).hexdigest()[:24]
-
-
 def curated_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the curated table built from this export table, below the shared folder."""
-    return f"{shared_root(spark)}/curated_sales/{export_fingerprint(spark, data_dir)}"
+    return f"{shared_root(spark)}/curated_sales/{table_fingerprint(spark, data_dir, 'till_exports')}"
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+    """True when an ingest into ``path`` finished."""
+    return marker_exists(spark, f"{path}/_ingested")
 
 
 def curated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +159,10 @@ def ingest(raw: DataFrame, path: str, reports: bool = False) -> None:
     skips when reading the table), the per-file audit of lines before, removed
     and after de-duplication, and the content checksum of the written rows.
     """
+    spark = raw.sparkSession
     write_curated(curate(parse_exports(raw)), path)
+    # Completion marker, written last; hidden from readers of the table.
+    write_marker(spark, f"{path}/_ingested")
     if reports:
         stored = read_stored(raw.sparkSession, path)
         write_report(audit(raw, stored), f"{path}/_audit")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,3 +21,31 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     repeated many times costs one row per partition in the shuffle.
     """
     return df.dropDuplicates([key])
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Digest of a table's files (path, size, modification time); file contents are not read.
+
+    Tables derived from this one are stored under the digest, so a change to
+    the table's files leads to a rebuild instead of a stale answer.
+    """
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime")
+    listing = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in files.collect())
+    return hashlib.sha256("\n".join(listing).encode()).hexdigest()[:24]
+
+
+def marker_exists(spark: SparkSession, path: str) -> bool:
+    """True when the completion marker folder ``path`` was written."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Write a completion marker folder (a one-line text file) at ``path``."""
+    import datetime as dt
+
+    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
+    spark.createDataFrame([(stamp,)], "finished string").coalesce(1).write.mode("overwrite").text(path)
