@@ -73,6 +73,31 @@ def signed(shingle_df: DataFrame) -> DataFrame:
     return shingle_df.withColumn("signature", minhash_signature(shingle_hashes(F.col("shingles_5"))))
 
 
+FEATURE_COLUMNS = ("notice_id", "portal_id", "published_at", "title", "n_words", "shingles_3", "shingles_5", "signature")
+
+
+def features_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored per-notice features of this notices table and MinHash settings."""
+    fp = table_fingerprint(spark, data_dir, "notices")
+    return f"{shared_root(spark)}/notice_features/{fp}-{NUM_HASHES}h-s{SEED}"
+
+
+def notice_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per notice: portal, publication time, title, word count, shingle sets and MinHash signature.
+
+    Normalisation, shingling and signing are the expensive, Python-side part
+    of every notice query, so they run once per notices table: the result is
+    stored below the shared folder (keyed by the table's files and the MinHash
+    settings) and later queries read it.
+    """
+    path = features_path(spark, data_dir)
+    if not marker_exists(spark, f"{path}/_built"):
+        feats = signed(shingled(notices(spark, data_dir), keep=("portal_id", "published_at", "title")))
+        feats.select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(path)
+        write_marker(spark, f"{path}/_built")
+    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+
+
 def pair_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices named by some labelled pair: the only ones pair reports need features for."""
     pairs = read_table(spark, data_dir, "labelled_pairs")
@@ -81,15 +106,11 @@ def pair_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_feature_table(spark: SparkSession, data_dir: str, with_signature: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """Shingles (and signatures) of the notices named by labelled pairs, computed once.
-
-    The result is checkpointed because every pair report reads it twice (for
-    both sides of each pair).
-    """
-    feats = shingled(pair_notices(spark, data_dir), keep=keep)
-    if with_signature:
-        feats = signed(feats)
-    return feats.checkpoint()
+    """Features of the notices named by labelled pairs (from the stored feature table)."""
+    pairs = read_table(spark, data_dir, "labelled_pairs")
+    ids = pairs.select(F.col("notice_id_a").alias("notice_id")).unionByName(pairs.select(F.col("notice_id_b").alias("notice_id")))
+    cols = ["notice_id", *keep, "n_words", "shingles_3", "shingles_5"] + (["signature"] if with_signature else [])
+    return notice_features(spark, data_dir).join(ids.distinct(), "notice_id", "left_semi").select(*cols)
 
 
 def attach(pairs: DataFrame, features: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -115,7 +136,7 @@ def normalize_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct 3-word and 5-word shingles of each normalised notice."""
-    return shingled(notices(spark, data_dir), keep=()).select("notice_id", "n_words", "shingles_3", "shingles_5")
+    return notice_features(spark, data_dir).select("notice_id", "n_words", "shingles_3", "shingles_5")
 
 
 def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +222,7 @@ def example_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first labelled pair of 'same' and of 'different', with both titles and scores."""
     scored = scored_pairs(spark, data_dir).where(F.col("label").isin("same", "different"))
     first = scored.groupBy("label").agg(F.min(F.struct("id_a", "id_b", "jaccard_3", "jaccard_5")).alias("f")).select("label", "f.*")
-    titles = notices(spark, data_dir).select("notice_id", "title")
+    titles = notice_features(spark, data_dir).select("notice_id", "title")
     ta = titles.select(F.col("notice_id").alias("id_a"), F.col("title").alias("title_a"))
     tb = titles.select(F.col("notice_id").alias("id_b"), F.col("title").alias("title_b"))
     return first.join(ta, "id_a", "left").join(tb, "id_b", "left").select(
@@ -226,7 +247,7 @@ def top_portals(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """384-value MinHash signature of each notice's 5-word shingle set."""
-    return signed(shingled(notices(spark, data_dir), keep=())).select("notice_id", "signature")
+    return notice_features(spark, data_dir).select("notice_id", "signature")
 
 
 def pair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +345,11 @@ def build_index(docs: DataFrame) -> DataFrame:
     return lsh.lsh_index(signed(shingled(docs, keep=())).select("notice_id", "signature")).checkpoint()
 
 
+def index_of(features: DataFrame) -> DataFrame:
+    """48 x 8 band memberships from stored signatures."""
+    return lsh.lsh_index(features.select("notice_id", "signature"))
+
+
 def index_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored index of this notices table with the current MinHash and banding settings."""
     fp = table_fingerprint(spark, data_dir, "notices")
@@ -336,7 +362,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def store_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Build the index of all notices and store it at ``path`` (replacing it); returns it read back."""
-    lsh.write_index(build_index(notices(spark, data_dir)), path)
+    lsh.write_index(index_of(notice_features(spark, data_dir)), path)
     write_marker(spark, f"{path}/_built")
     return read_index(spark, path)
 
@@ -375,7 +401,7 @@ def lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the banded LSH index; also write bucket profile and hot bucket reports."""
     root = new_work_dir(spark, "lsh_reports")
     index = store_index(spark, data_dir, index_path(spark, data_dir))
-    prof = profile(index, notices(spark, data_dir))
+    prof = profile(index, notice_features(spark, data_dir))
     write_report(prof, f"{root}/bucket_profile")
     write_report(hottest(prof), f"{root}/hot_buckets")
     return index
@@ -498,7 +524,7 @@ def bucket_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and dominant portal of every LSH bucket."""
-    return profile(stored_index(spark, data_dir), notices(spark, data_dir))
+    return profile(stored_index(spark, data_dir), notice_features(spark, data_dir))
 
 
 def hot_buckets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -508,7 +534,7 @@ def hot_buckets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def candidate_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered candidate pairs implied by the buckets (once per band) against all-pairs comparison."""
-    docs = notices(spark, data_dir)
+    docs = notice_features(spark, data_dir)
     sizes = lsh.bucket_sizes(stored_index(spark, data_dir))
     work = sizes.agg(F.sum(F.col("size") * (F.col("size") - 1)).cast("bigint").alias("candidate_work"))
     n = docs.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
@@ -567,9 +593,10 @@ def append_memberships(index_path: str, new: DataFrame) -> DataFrame:
 
 def append_index(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
     """Store the index of notices published before ``cutoff``, then append the full index twice."""
-    docs = notices(spark, data_dir)
+    docs = notice_features(spark, data_dir)
     path = new_work_dir(spark, "lsh_index")
-    lsh.write_index(build_index(docs.where(F.col("published_at") < F.lit(cutoff))), path)
+    early = notice_features(spark, data_dir).where(F.col("published_at") < F.lit(cutoff))
+    lsh.write_index(index_of(early), path)
     full = stored_index(spark, data_dir)
     rows = []
     for append in (1, 2):
@@ -593,7 +620,7 @@ def lookup_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the largest bucket, answered from the stored index by band and key."""
     path = index_path(spark, data_dir)
     index = stored_index(spark, data_dir)
-    docs = notices(spark, data_dir)
+    docs = notice_features(spark, data_dir)
     top = hottest(profile(index, docs), 1).select("band", "bucket_key").first()
     if top is None:
         return spark.createDataFrame([], "band int, bucket_key string, notice_id string, portal_id string")
@@ -605,7 +632,7 @@ def lookup_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shingle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shingled(notices(spark, data_dir), keep=()).select("notice_id", "shingles_5").checkpoint()
+    return notice_features(spark, data_dir).select("notice_id", "shingles_5")
 
 
 def exact_pairs(spark: SparkSession, data_dir: str, threshold: float = SAME_THRESHOLD) -> DataFrame:
@@ -651,7 +678,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portal_duplicate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portal: notices, and those with a near-duplicate on the same or on another portal."""
-    docs = notices(spark, data_dir).select("notice_id", "portal_id")
+    docs = notice_features(spark, data_dir).select("notice_id", "portal_id")
     pairs = exact_pairs(spark, data_dir).select("id_a", "id_b")
     pa = docs.select(F.col("notice_id").alias("id_a"), F.col("portal_id").alias("pa"))
     pb = docs.select(F.col("notice_id").alias("id_b"), F.col("portal_id").alias("pb"))
@@ -668,7 +695,7 @@ def portal_duplicate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_shingles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` 5-word shingles found in the most notices, with their portal spread."""
-    docs = shingled(notices(spark, data_dir), keep=("portal_id",)).select("portal_id", F.explode("shingles_5").alias("shingle"))
+    docs = notice_features(spark, data_dir).select("portal_id", F.explode("shingles_5").alias("shingle"))
     per_portal = docs.groupBy("shingle", "portal_id").agg(F.count(F.lit(1)).alias("c"))
     per = per_portal.groupBy("shingle").agg(
         F.sum("c").cast("bigint").alias("notices"), F.count(F.lit(1)).alias("portals"), F.max("c").alias("top")
