@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tillscope.operators.integrity import dataset_checksum
 from tillscope.plans import sales
@@ -143,3 +142,22 @@ def test_export_files_read_from_a_folder(spark, tmp_path):
     assert set(rows) == {"B1", "B2"}
     assert rows["B1"].qty == Decimal("2.000") and rows["B1"].ts == dt.datetime(2025, 3, 1, 10, 0)
     assert rows["B2"].line_number == 2 and rows["B2"].store_id == "S02"
+
+
+def test_version_overlaps_match_all_pairs(spark):
+    rows = [
+        (1, "P1", dt.date(2025, 1, 1), dt.date(2025, 1, 31)),
+        (2, "P1", dt.date(2025, 1, 31), dt.date(2025, 2, 10)),  # touches 1 on one day
+        (3, "P1", dt.date(2025, 2, 11), dt.date(9999, 12, 31)),  # adjacent to 2: no overlap
+        (4, "P1", dt.date(2025, 1, 5), dt.date(2025, 3, 1)),  # overlaps 1, 2 and 3
+        (5, "P2", dt.date(2025, 1, 1), dt.date(2025, 1, 1)),
+        (6, "P2", dt.date(2025, 1, 1), dt.date(2025, 1, 1)),  # same single day as 5
+    ]
+    products = spark.createDataFrame(rows, "product_sk bigint, product_code string, valid_from date, valid_to date")
+    got = {(r.sk_a, r.sk_b): r.overlap_days for r in sales.version_overlaps(products).collect()}
+    want = {}
+    for a, b in [(x, y) for x in rows for y in rows if x[0] < y[0] and x[1] == y[1]]:
+        lo, hi = max(a[2], b[2]), min(a[3], b[3])
+        if lo <= hi:
+            want[(a[0], b[0])] = (hi - lo).days + 1
+    assert got == want

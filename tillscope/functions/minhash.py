@@ -47,7 +47,6 @@ def signature_batch(hash_lists: pd.Series, a: np.ndarray, b: np.ndarray) -> pd.S
     nonempty = np.flatnonzero(lengths)
     if len(nonempty):
         flat = np.concatenate([np.asarray(hash_lists.iloc[i], dtype=np.int64) for i in nonempty])
-        starts = np.concatenate([[0], np.cumsum(lengths[nonempty])[:-1]])
         owner = np.repeat(np.arange(len(nonempty)), lengths[nonempty])
         mins = np.full((len(nonempty), k), EMPTY_VALUE, dtype=np.int64)
         for lo in range(0, len(flat), _BLOCK):
@@ -59,7 +58,6 @@ def signature_batch(hash_lists: pd.Series, a: np.ndarray, b: np.ndarray) -> pd.S
             rows = seg_owner[seg_starts]
             mins[rows] = np.minimum(mins[rows], block_min)
         out[nonempty] = mins
-        del starts
     return pd.Series(list(out))
 
 

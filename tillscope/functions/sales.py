@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 # else) contribute 0.
 REVENUE_LINE_TYPES = ("SALE", "RETURN", "DISCOUNT", "VOID")
 
-# Timestamp text formats accepted besides integer epoch seconds.
-TS_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "dd-MM-yyyy HH:mm:ss")
-
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 # Epoch seconds accepted up to the end of year 9999.
@@ -40,8 +37,9 @@ def decimal_or_null(col: Column, precision: int, scale: int) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(f"decimal({precision},{scale})"))
 
 
-# Shape of each accepted timestamp format; a value is parsed only with the
-# format its shape matches, so parsing never tries (and fails) other formats.
+# Timestamp text formats accepted besides integer epoch seconds, each with the
+# shape of its values; a value is parsed only with the format its shape
+# matches, so parsing never tries (and fails) the other formats.
 _TS_SHAPES = (
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
@@ -50,7 +48,7 @@ _TS_SHAPES = (
 
 
 def parse_ts(col: Column) -> Column:
-    """Integer epoch seconds, else one of ``TS_FORMATS``, all UTC; else null."""
+    """Integer epoch seconds, else one of the ``_TS_SHAPES`` formats, all UTC; else null."""
     text = strip_ws(col)
     epoch = text.try_cast("bigint")
     parsed = F.when(text.rlike(r"^[+-]?[0-9]+$"), F.when(F.abs(epoch) <= _MAX_EPOCH, F.timestamp_seconds(epoch)))

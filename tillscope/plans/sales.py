@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillscope.functions.sales import (
-    REVENUE_LINE_TYPES,
     date_sk,
     line_revenue,
     money,
@@ -573,17 +572,38 @@ def unresolved_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_overlaps(products: DataFrame) -> DataFrame:
-    """Pairs of versions of one product code whose closed validity intervals intersect."""
-    a = products.select(F.col("product_code"), F.col("product_sk").alias("sk_a"), F.col("valid_from").alias("from_a"), F.col("valid_to").alias("to_a"))
-    b = products.select(F.col("product_code").alias("code_b"), F.col("product_sk").alias("sk_b"), F.col("valid_from").alias("from_b"), F.col("valid_to").alias("to_b"))
-    pairs = a.join(
-        b,
-        (a["product_code"] == b["code_b"]) & (a["sk_a"] < b["sk_b"]) & (a["from_a"] <= b["to_b"]) & (b["from_b"] <= a["to_a"]),
+    """Pairs of versions of one product code whose closed validity intervals intersect.
+
+    Output-sensitive: versions are ranked per code by (valid_from, product_sk);
+    a running count over start dates and end dates gives, for each version,
+    how many versions of its code start on or before its end. The versions
+    ranked after it up to that count are exactly those starting inside its
+    interval, so only overlapping pairs are ever generated.
+    """
+    from pyspark.sql import Window
+
+    v = products.select("product_code", "product_sk", "valid_from", "valid_to")
+    ranked = v.withColumn("r", F.row_number().over(Window.partitionBy("product_code").orderBy("valid_from", "product_sk")))
+    events = ranked.select("product_code", F.col("valid_from").alias("d"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("sk")).unionByName(
+        ranked.select("product_code", F.col("valid_to").alias("d"), F.lit(1).alias("kind"), F.col("product_sk").alias("sk"))
     )
+    running = Window.partitionBy("product_code").orderBy("d", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = events.withColumn("started", F.sum(1 - F.col("kind")).over(running)).where(F.col("kind") == 1).select(
+        F.col("sk").alias("product_sk"), F.col("started").cast("int").alias("last")
+    )
+    a = ranked.join(reach, "product_sk").where(F.col("last") > F.col("r"))
+    partners = a.select(
+        "product_code", F.col("product_sk").alias("sk_x"), F.col("valid_from").alias("from_x"), F.col("valid_to").alias("to_x"),
+        F.explode(F.sequence(F.col("r") + 1, F.col("last"))).alias("r"),
+    )
+    b = ranked.select("product_code", "r", F.col("product_sk").alias("sk_y"), F.col("valid_from").alias("from_y"), F.col("valid_to").alias("to_y"))
+    pairs = partners.join(b, ["product_code", "r"])
     return pairs.select(
-        "product_code", "sk_a", "sk_b",
-        F.greatest("from_a", "from_b").alias("overlap_from"),
-        F.least("to_a", "to_b").alias("overlap_to"),
+        "product_code",
+        F.least("sk_x", "sk_y").alias("sk_a"),
+        F.greatest("sk_x", "sk_y").alias("sk_b"),
+        F.greatest("from_x", "from_y").alias("overlap_from"),
+        F.least("to_x", "to_y").alias("overlap_to"),
     ).withColumn("overlap_days", (F.datediff("overlap_to", "overlap_from") + 1).cast("int"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +26,14 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """Digest of a table's files (path, size, modification time); file contents are not read.
 
     Tables derived from this one are stored under the digest, so a change to
-    the table's files leads to a rebuild instead of a stale answer.
+    the table's files leads to a rebuild instead of a stale answer. The digest
+    is combined across tasks, so only one row reaches the driver however many
+    files the table has.
     """
+    from tillscope.operators.integrity import dataset_checksum
+
     files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime")
-    listing = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in files.collect())
-    return hashlib.sha256("\n".join(listing).encode()).hexdigest()[:24]
+    return dataset_checksum(files, ["path", "length", "modificationTime"]).first()["checksum"][:24]
 
 
 def marker_exists(spark: SparkSession, path: str) -> bool:
