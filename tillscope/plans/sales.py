@@ -228,28 +228,34 @@ _COMPARED = ("product_code", "qty", "unit_price", "line_type", "ts")
 
 
 def conflicts(parsed: DataFrame) -> DataFrame:
-    """Keys whose later copies disagree with the kept copy (null equals null)."""
-    order_and_values = ("file_name", "line_number", *_COMPARED)
-    per_key = parsed.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(*order_and_values)).alias("kept"),
+    """Keys whose later copies disagree with the kept copy (null equals null).
+
+    Copies are first grouped by key and compared values (grouping treats
+    nulls as equal), keeping each group's size and first source position; a
+    key's kept copy lies in the group with the smallest first position. The
+    per-group rows are then joined back to their key's kept group, so the
+    export lines are parsed once and the join runs on compact groups.
+    """
+    groups = parsed.groupBy(*LINE_KEY, *_COMPARED).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("file_name", "line_number")).alias("first")
+    )
+    keys = groups.groupBy(*LINE_KEY).agg(
+        F.sum("n").alias("copies"),
+        F.min(F.struct(F.col("first"), F.col("n"), F.col("unit_price"))).alias("kept"),
     ).where(F.col("copies") > 1)
-    k = per_key.alias("k")
-    p = parsed.alias("p")
-    cond = [F.col(f"k.{c}").eqNullSafe(F.col(f"p.{c}")) for c in LINE_KEY]
-    is_kept = (F.col("p.file_name") == F.col("k.kept.file_name")) & (F.col("p.line_number") == F.col("k.kept.line_number"))
-    differs = F.lit(False)
-    for c in _COMPARED:
-        differs = differs | ~F.col(f"p.{c}").eqNullSafe(F.col(f"k.kept.{c}"))
-    joined = k.join(p, cond, "inner")
+    k = keys.alias("k")
+    g = groups.alias("g")
+    cond = [F.col(f"k.{c}").eqNullSafe(F.col(f"g.{c}")) for c in LINE_KEY]
+    in_kept = F.col("g.first") == F.col("k.kept.first")
+    joined = k.join(g, cond, "inner")
     return (
         joined.groupBy(*[F.col(f"k.{c}").alias(c) for c in LINE_KEY])
         .agg(
-            F.first("k.copies").alias("copies"),
-            F.count_if(~is_kept & differs).alias("conflicting_copies"),
-            F.first("k.kept.file_name").alias("kept_file"),
+            F.first("k.copies").cast("bigint").alias("copies"),
+            F.sum(F.when(~in_kept, F.col("g.n")).otherwise(0)).cast("bigint").alias("conflicting_copies"),
+            F.first("k.kept.first.file_name").alias("kept_file"),
             F.first("k.kept.unit_price").alias("kept_unit_price"),
-            F.max(F.when(~is_kept, F.col("p.unit_price"))).alias("max_other_unit_price"),
+            F.max(F.when(~in_kept | (F.col("g.n") > 1), F.col("g.unit_price"))).alias("max_other_unit_price"),
         )
         .where(F.col("conflicting_copies") > 0)
     )
