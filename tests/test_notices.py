@@ -83,8 +83,9 @@ def _buckets(sig, bands=48, rows=8):
     return [tuple(sig[k * rows : (k + 1) * rows]) for k in range(bands)]
 
 
-def test_lsh_candidates_match_band_comparison(spark):
-    path = folder("sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_lsh_candidates_match_band_comparison(spark, name):
+    path = folder(name)
     sigs = _signatures(spark, path)
     probes = {r.notice_id_a for r in spark.read.parquet(f"{path}/labelled_pairs.parquet").collect()}
     want = set()
@@ -97,12 +98,25 @@ def test_lsh_candidates_match_band_comparison(spark):
     assert got == want
 
 
-def test_capped_candidates_are_nested(spark):
+def test_capped_candidates_match_bucket_sizes(spark):
     path = folder("odd")
-    full = {(r.probe_id, r.candidate_id) for r in N.lsh_candidates(spark, path).collect()}
-    capped = N.lsh_candidates_capped(spark, path).collect()
-    by_cap = {c: {(r.probe_id, r.candidate_id) for r in capped if r.cap == c} for c in (25, 50, 100)}
-    assert by_cap[25] <= by_cap[50] <= by_cap[100] <= full
+    sigs = _signatures(spark, path)
+    sizes = {}
+    for s in sigs.values():
+        for k, b in enumerate(_buckets(s)):
+            sizes[(k, b)] = sizes.get((k, b), 0) + 1
+    probes = {r.notice_id_a for r in spark.read.parquet(f"{path}/labelled_pairs.parquet").collect()}
+    want = set()
+    for p in probes:
+        for other, s in sigs.items():
+            if other == p:
+                continue
+            shared = [sizes[(k, x)] for k, (x, y) in enumerate(zip(_buckets(sigs[p]), _buckets(s))) if x == y]
+            for cap in (25, 50, 100):
+                if shared and min(shared) <= cap:
+                    want.add((cap, p, other))
+    got = {(r.cap, r.probe_id, r.candidate_id) for r in N.lsh_candidates_capped(spark, path).collect()}
+    assert got == want
 
 
 def test_equal_sets_share_signatures_and_estimates_are_close(spark):

@@ -43,36 +43,43 @@ def bucket_sizes(index: DataFrame) -> DataFrame:
     return index.groupBy("band", "bucket_key").agg(F.count(F.lit(1)).alias("size"))
 
 
-def candidates(index: DataFrame, probes: DataFrame, id_col: str = "notice_id") -> DataFrame:
+def candidates(index: DataFrame, probes: DataFrame, id_col: str = "notice_id", groups: DataFrame | None = None) -> DataFrame:
     """Distinct ``(probe_id, candidate_id)``: other documents sharing any bucket with the probe."""
-    probe_rows = index.join(probes.select(F.col("probe_id").alias(id_col)).distinct(), id_col, "left_semi")
-    p = probe_rows.select("band", "bucket_key", F.col(id_col).alias("probe_id"))
-    c = index.select("band", "bucket_key", F.col(id_col).alias("candidate_id"))
-    return (
-        p.join(c, ["band", "bucket_key"])
-        .where(F.col("probe_id") != F.col("candidate_id"))
-        .select("probe_id", "candidate_id")
-        .distinct()
-    )
+    return candidates_with_bucket_size(index, probes, id_col, groups).select("probe_id", "candidate_id")
 
 
-def candidates_with_bucket_size(index: DataFrame, probes: DataFrame, id_col: str = "notice_id") -> DataFrame:
+def candidates_with_bucket_size(
+    index: DataFrame, probes: DataFrame, id_col: str = "notice_id", groups: DataFrame | None = None
+) -> DataFrame:
     """``(probe_id, candidate_id, min_size)``: the smallest shared bucket of each candidate pair.
 
     Bucket sizes are counted over the whole index, the probe included. A
     candidate survives a cap ``c`` exactly when ``min_size <= c``, so every cap
     is answered from this one join.
+
+    ``groups`` maps each document to a key of its signature (``id_col,
+    group``). Documents with equal signatures sit in exactly the same buckets,
+    so the bucket join runs once per distinct signature and the result is then
+    expanded to member documents: a large group of copies costs one row per
+    bucket in the join instead of one per copy, while the expanded result is
+    the same.
     """
     sizes = bucket_sizes(index)
-    probe_rows = index.join(probes.select(F.col("probe_id").alias(id_col)).distinct(), id_col, "left_semi")
-    p = probe_rows.join(sizes, ["band", "bucket_key"]).select("band", "bucket_key", F.col(id_col).alias("probe_id"), "size")
-    c = index.select("band", "bucket_key", F.col(id_col).alias("candidate_id"))
-    return (
-        p.join(c, ["band", "bucket_key"])
+    if groups is None:
+        groups = index.select(id_col).distinct().select(id_col, F.col(id_col).alias("group"))
+    members = groups.select(id_col, "group")
+    rep_index = index.join(members, id_col).select("band", "bucket_key", "group").distinct()
+    probe_groups = probes.select(F.col("probe_id").alias(id_col)).distinct().join(members, id_col).select(F.col(id_col).alias("probe_id"), F.col("group").alias("pg"))
+    p = rep_index.join(probe_groups.select("pg").distinct().withColumnRenamed("pg", "group"), "group", "left_semi")
+    p = p.join(sizes, ["band", "bucket_key"]).select("band", "bucket_key", F.col("group").alias("pg"), "size")
+    c = rep_index.select("band", "bucket_key", F.col("group").alias("cg"))
+    group_pairs = p.join(c, ["band", "bucket_key"]).groupBy("pg", "cg").agg(F.min("size").alias("min_size"))
+    expanded = (
+        probe_groups.join(group_pairs, "pg")
+        .join(members.select(F.col(id_col).alias("candidate_id"), F.col("group").alias("cg")), "cg")
         .where(F.col("probe_id") != F.col("candidate_id"))
-        .groupBy("probe_id", "candidate_id")
-        .agg(F.min("size").alias("min_size"))
     )
+    return expanded.select("probe_id", "candidate_id", "min_size")
 
 
 def capped_candidates(with_size: DataFrame, caps: Sequence[int]) -> DataFrame:

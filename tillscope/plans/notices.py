@@ -407,18 +407,24 @@ def lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index
 
 
+def signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(notice_id, group)``: notices with equal signatures share a group key (SHA-256 of the signature)."""
+    sig = notice_features(spark, data_dir).select("notice_id", "signature")
+    return sig.select("notice_id", F.sha2(F.array_join(F.col("signature").cast("array<string>"), ","), 256).alias("group"))
+
+
 def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_pairs(spark, data_dir).select(F.col("notice_id_a").alias("probe_id")).distinct()
 
 
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other notice sharing at least one bucket with each probe (notice_id_a of labelled pairs)."""
-    return lsh.candidates(stored_index(spark, data_dir), _probes(spark, data_dir))
+    return lsh.candidates(stored_index(spark, data_dir), _probes(spark, data_dir), groups=signature_groups(spark, data_dir))
 
 
 def lsh_candidates_capped(spark: SparkSession, data_dir: str, caps: Sequence[int] = BUCKET_CAPS) -> DataFrame:
     """LSH candidates per cap, skipping whole buckets larger than the cap."""
-    with_size = lsh.candidates_with_bucket_size(stored_index(spark, data_dir), _probes(spark, data_dir))
+    with_size = lsh.candidates_with_bucket_size(stored_index(spark, data_dir), _probes(spark, data_dir), groups=signature_groups(spark, data_dir))
     return lsh.capped_candidates(with_size, caps)
 
 
@@ -429,7 +435,9 @@ def retrieval(spark: SparkSession, data_dir: str, index: DataFrame | None = None
     """
     index = index if index is not None else stored_index(spark, data_dir)
     pairs = labelled_pairs(spark, data_dir)
-    with_size = lsh.candidates_with_bucket_size(index, pairs.select(F.col("notice_id_a").alias("probe_id")))
+    with_size = lsh.candidates_with_bucket_size(
+        index, pairs.select(F.col("notice_id_a").alias("probe_id")), groups=signature_groups(spark, data_dir)
+    ).checkpoint()
     counts = with_size.groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("n_none"), *[F.count_if(F.col("min_size") <= c).alias(f"n_{c}") for c in BUCKET_CAPS]
     )
