@@ -43,36 +43,62 @@ def bucket_sizes(index: DataFrame) -> DataFrame:
     return index.groupBy("band", "bucket_key").agg(F.count(F.lit(1)).alias("size"))
 
 
-def candidates(index: DataFrame, probes: DataFrame, id_col: str = "notice_id", groups: DataFrame | None = None) -> DataFrame:
+def candidates(index: DataFrame, probes: DataFrame, id_col: str = "notice_id") -> DataFrame:
     """Distinct ``(probe_id, candidate_id)``: other documents sharing any bucket with the probe."""
-    return candidates_with_bucket_size(index, probes, id_col, groups).select("probe_id", "candidate_id")
+    return candidates_with_bucket_size(index, probes, id_col).select("probe_id", "candidate_id")
 
 
-def candidates_with_bucket_size(
-    index: DataFrame, probes: DataFrame, id_col: str = "notice_id", groups: DataFrame | None = None
-) -> DataFrame:
+def candidates_with_bucket_size(index: DataFrame, probes: DataFrame, id_col: str = "notice_id") -> DataFrame:
     """``(probe_id, candidate_id, min_size)``: the smallest shared bucket of each candidate pair.
 
     Bucket sizes are counted over the whole index, the probe included. A
     candidate survives a cap ``c`` exactly when ``min_size <= c``, so every cap
     is answered from this one join.
-
-    ``groups`` maps each document to a key of its signature (``id_col,
-    group``). Documents with equal signatures sit in exactly the same buckets,
-    so the bucket join runs once per distinct signature and the result is then
-    expanded to member documents: a large group of copies costs one row per
-    bucket in the join instead of one per copy, while the expanded result is
-    the same.
     """
     sizes = bucket_sizes(index)
-    if groups is None:
-        groups = index.select(id_col).distinct().select(id_col, F.col(id_col).alias("group"))
-    members = groups.select(id_col, "group")
-    rep_index = index.join(members, id_col).select("band", "bucket_key", "group").distinct()
-    probe_groups = probes.select(F.col("probe_id").alias(id_col)).distinct().join(members, id_col).select(F.col(id_col).alias("probe_id"), F.col("group").alias("pg"))
-    p = rep_index.join(probe_groups.select("pg").distinct().withColumnRenamed("pg", "group"), "group", "left_semi")
-    p = p.join(sizes, ["band", "bucket_key"]).select("band", "bucket_key", F.col("group").alias("pg"), "size")
-    c = rep_index.select("band", "bucket_key", F.col("group").alias("cg"))
+    probe_rows = index.join(probes.select(F.col("probe_id").alias(id_col)).distinct(), id_col, "left_semi")
+    p = probe_rows.join(sizes, ["band", "bucket_key"]).select("band", "bucket_key", F.col(id_col).alias("probe_id"), "size")
+    c = index.select("band", "bucket_key", F.col(id_col).alias("candidate_id"))
+    return (
+        p.join(c, ["band", "bucket_key"])
+        .where(F.col("probe_id") != F.col("candidate_id"))
+        .groupBy("probe_id", "candidate_id")
+        .agg(F.min("size").alias("min_size"))
+    )
+
+
+def group_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = BANDS, rows: int = ROWS_PER_BAND) -> tuple[DataFrame, DataFrame]:
+    """(group_index, members) for documents grouped by equal signature.
+
+    Documents with equal signatures sit in exactly the same buckets, so the
+    bucket structure is kept once per distinct signature: ``group_index`` has
+    ``(band, bucket_key, group, size)`` with ``size`` the bucket's member count
+    over all documents, and ``members`` maps ``id_col`` to its ``group``.
+    """
+    keyed = signatures.select(id_col, "signature", F.sha2(F.array_join(F.col("signature").cast("array<string>"), ","), 256).alias("group"))
+    members = keyed.select(id_col, "group")
+    groups = keyed.groupBy("group").agg(F.first("signature").alias("signature"), F.count(F.lit(1)).alias("m"))
+    rows_ = groups.select("group", "m", F.posexplode(band_keys(F.col("signature"), bands, rows)).alias("band", "bucket_key"))
+    sizes = rows_.groupBy("band", "bucket_key").agg(F.sum("m").alias("size"))
+    gi = rows_.join(sizes, ["band", "bucket_key"]).select(F.col("band").cast("int").alias("band"), "bucket_key", "group", "size")
+    return gi, members
+
+
+def group_candidates(gindex: DataFrame, members: DataFrame, probes: DataFrame, id_col: str = "notice_id") -> DataFrame:
+    """``(probe_id, candidate_id, min_size)`` from the group-level index, expanded to member documents.
+
+    The bucket join runs once per distinct signature, so a large group of
+    copies (or of documents without shingles, which all share every bucket)
+    costs one row per bucket in the join instead of one per copy; the
+    expanded result equals ``candidates_with_bucket_size`` on the full index.
+    """
+    probe_groups = probes.select(F.col("probe_id").alias(id_col)).distinct().join(members, id_col).select(
+        F.col(id_col).alias("probe_id"), F.col("group").alias("pg")
+    )
+    p = gindex.join(probe_groups.select(F.col("pg").alias("group")).distinct(), "group", "left_semi").select(
+        "band", "bucket_key", F.col("group").alias("pg"), "size"
+    )
+    c = gindex.select("band", "bucket_key", F.col("group").alias("cg"))
     group_pairs = p.join(c, ["band", "bucket_key"]).groupBy("pg", "cg").agg(F.min("size").alias("min_size"))
     expanded = (
         probe_groups.join(group_pairs, "pg")

@@ -98,13 +98,6 @@ def notice_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEATURE_COLUMNS)
 
 
-def pair_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notices named by some labelled pair: the only ones pair reports need features for."""
-    pairs = read_table(spark, data_dir, "labelled_pairs")
-    ids = pairs.select(F.col("notice_id_a").alias("notice_id")).unionByName(pairs.select(F.col("notice_id_b").alias("notice_id")))
-    return notices(spark, data_dir).join(ids.distinct(), "notice_id", "left_semi")
-
-
 def pair_feature_table(spark: SparkSession, data_dir: str, with_signature: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Features of the notices named by labelled pairs (from the stored feature table)."""
     pairs = read_table(spark, data_dir, "labelled_pairs")
@@ -361,12 +354,34 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Build the index of all notices and store it at ``path`` (replacing it); returns it read back."""
-    lsh.write_index(index_of(notice_features(spark, data_dir)), path)
+    """Build the index of all notices and store it at ``path`` (replacing it); returns it read back.
+
+    Next to it (in folders readers of the index skip) go the signature-group
+    form of the index and the notice-to-group map used for candidate retrieval.
+    """
+    feats = notice_features(spark, data_dir)
+    lsh.write_index(index_of(feats), path)
+    gindex, members = lsh.group_index(feats.select("notice_id", "signature"))
+    lsh.write_index(gindex, f"{path}/_groups")
+    members.write.mode("overwrite").parquet(f"{path}/_members")
     write_marker(spark, f"{path}/_built")
     return read_index(spark, path)
 
 
+def stored_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored signature-group index and notice-to-group map of the current notices."""
+    stored_index(spark, data_dir)
+    path = index_path(spark, data_dir)
+    gindex = spark.read.parquet(f"{path}/_groups").select(F.col("band").cast("int"), "bucket_key", "group", "size")
+    return gindex, spark.read.parquet(f"{path}/_members")
+
+
+def probe_candidates(spark: SparkSession, data_dir: str, probes: DataFrame) -> DataFrame:
+    """``(probe_id, candidate_id, min_size)`` over the stored index, via signature groups."""
+    gindex, members = stored_groups(spark, data_dir)
+    return lsh.group_candidates(gindex, members, probes)
+
+
 def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index of the current notices, built first if it does not exist yet.
 
@@ -407,24 +422,18 @@ def lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index
 
 
-def signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(notice_id, group)``: notices with equal signatures share a group key (SHA-256 of the signature)."""
-    sig = notice_features(spark, data_dir).select("notice_id", "signature")
-    return sig.select("notice_id", F.sha2(F.array_join(F.col("signature").cast("array<string>"), ","), 256).alias("group"))
-
-
 def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_pairs(spark, data_dir).select(F.col("notice_id_a").alias("probe_id")).distinct()
 
 
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other notice sharing at least one bucket with each probe (notice_id_a of labelled pairs)."""
-    return lsh.candidates(stored_index(spark, data_dir), _probes(spark, data_dir), groups=signature_groups(spark, data_dir))
+    return probe_candidates(spark, data_dir, _probes(spark, data_dir)).select("probe_id", "candidate_id")
 
 
 def lsh_candidates_capped(spark: SparkSession, data_dir: str, caps: Sequence[int] = BUCKET_CAPS) -> DataFrame:
     """LSH candidates per cap, skipping whole buckets larger than the cap."""
-    with_size = lsh.candidates_with_bucket_size(stored_index(spark, data_dir), _probes(spark, data_dir), groups=signature_groups(spark, data_dir))
+    with_size = probe_candidates(spark, data_dir, _probes(spark, data_dir))
     return lsh.capped_candidates(with_size, caps)
 
 
@@ -433,11 +442,12 @@ def retrieval(spark: SparkSession, data_dir: str, index: DataFrame | None = None
 
     Also carries the probe's candidate count for no cap and for each bucket cap.
     """
-    index = index if index is not None else stored_index(spark, data_dir)
     pairs = labelled_pairs(spark, data_dir)
-    with_size = lsh.candidates_with_bucket_size(
-        index, pairs.select(F.col("notice_id_a").alias("probe_id")), groups=signature_groups(spark, data_dir)
-    ).checkpoint()
+    probes = pairs.select(F.col("notice_id_a").alias("probe_id"))
+    if index is None:
+        with_size = probe_candidates(spark, data_dir, probes).checkpoint()
+    else:
+        with_size = lsh.candidates_with_bucket_size(index, probes).checkpoint()
     counts = with_size.groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("n_none"), *[F.count_if(F.col("min_size") <= c).alias(f"n_{c}") for c in BUCKET_CAPS]
     )
@@ -561,7 +571,7 @@ def candidate_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_cap_sweep(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Candidate work and same-pair recall with no cap and with each bucket cap, from the stored index."""
-    r = retrieval(spark, data_dir, stored_index(spark, data_dir))
+    r = retrieval(spark, data_dir)
     same = F.col("label") == "same"
     variants = [F.struct(F.lit("none").alias("bucket_cap"), F.col("n_none").alias("n"), F.col("min_size").isNotNull().alias("hit"))]
     variants += [

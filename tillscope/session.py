@@ -39,15 +39,16 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The application's folder below the cluster-wide ``spark.checkpoint.dir``.
 
     Jobs that materialise tables or cut lineage write below it, so the data
-    survives the loss of any executor. It must be set by whoever starts the
-    session; the library never invents a machine-local folder.
+    survives the loss of any executor. Spark gives each application its own
+    subfolder of the configured directory; tables materialised there are
+    reused within the application and never by a later run with other code.
+    The setting must come from whoever starts the session; the library never
+    invents a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
