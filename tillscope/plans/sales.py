@@ -10,6 +10,7 @@ take DataFrames so they compose and can be tested on small inputs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -305,9 +306,15 @@ def build_dimensions(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     return paths
 
 
+def star_schema_dir(spark: SparkSession, data_dir: str) -> str:
+    """Published star-schema tables of one source folder; a rebuild replaces them in place."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/star_schema/{source}"
+
+
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three dimensions and return dim_product read back."""
-    paths = build_dimensions(spark, data_dir, new_work_dir(spark, "dimensions"))
+    """Publish the three dimensions (replacing earlier versions) and return dim_product read back."""
+    paths = build_dimensions(spark, data_dir, star_schema_dir(spark, data_dir))
     return spark.read.parquet(paths["dim_product"])
 
 
@@ -337,7 +344,7 @@ def fact_sales(curated: DataFrame, products: DataFrame) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales fact table (replacing an earlier one) and return it read back."""
-    path = new_work_dir(spark, "fact_sales")
+    path = f"{star_schema_dir(spark, data_dir)}/fact_sales"
     fact = fact_sales(curated_lines(spark, data_dir), read_table(spark, data_dir, "products"))
     fact.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
