@@ -48,12 +48,14 @@ _TS_SHAPES = (
 
 
 def parse_ts(col: Column) -> Column:
-    """Integer epoch seconds, else one of the ``_TS_SHAPES`` formats, all UTC; else null."""
+    """Integer epoch seconds, else one of the ``_TS_SHAPES`` formats, read as UTC whatever
+    the session time zone; else null."""
     text = strip_ws(col)
     epoch = text.try_cast("bigint")
     parsed = F.when(text.rlike(r"^[+-]?[0-9]+$"), F.when(F.abs(epoch) <= _MAX_EPOCH, F.timestamp_seconds(epoch)))
     for shape, fmt in _TS_SHAPES:
-        parsed = parsed.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
+        # An explicit +0000 offset pins the wall-clock text to UTC.
+        parsed = parsed.when(text.rlike(shape), F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(fmt + "Z")))
     return parsed
 
 

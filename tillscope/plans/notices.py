@@ -24,7 +24,7 @@ from tillscope.operators.similarity_join import (
     similar_pairs,
     verify,
 )
-from tillscope.session import new_work_dir, shared_root, task_slots
+from tillscope.session import new_work_dir, shared_root, ship_package, task_slots
 from tillscope.sources.reports import write_report
 from tillscope.sources.tables import distinct_rows, marker_exists, read_table, table_fingerprint, write_marker
 
@@ -59,17 +59,20 @@ def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized(docs: DataFrame) -> DataFrame:
+    ship_package(docs.sparkSession)
     return docs.select("notice_id", "portal_id", normalize_text(F.col("title"), F.col("body")).alias("normalized_text"))
 
 
 def shingled(docs: DataFrame, keep: Sequence[str] = ("portal_id",)) -> DataFrame:
     """notice_id, n_words, shingles_3, shingles_5 (plus ``keep`` columns)."""
+    ship_package(docs.sparkSession)
     feats = docs.select("notice_id", *keep, text_features(F.col("title"), F.col("body")).alias("f"))
     return feats.select("notice_id", *keep, "f.n_words", "f.shingles_3", "f.shingles_5")
 
 
 def signed(shingle_df: DataFrame) -> DataFrame:
     """Adds the MinHash signature of ``shingles_5``."""
+    ship_package(shingle_df.sparkSession)
     return shingle_df.withColumn("signature", minhash_signature(shingle_hashes(F.col("shingles_5"))))
 
 
@@ -670,6 +673,7 @@ def corpus_near_duplicates(spark: SparkSession, data_dir: str, threshold: float
     group of equal sets are added back at the end.
     """
     sets, members = distinct_sets(_shingle_sets(spark, data_dir), "notice_id", "shingles_5")
+    ship_package(spark)
     sigs = sets.select(F.col("set_id").alias("notice_id"), minhash_signature(shingle_hashes(F.col("tokens"))).alias("signature"))
     index = lsh.lsh_index(sigs)
     a = index.select("band", "bucket_key", F.col("notice_id").alias("set_a"))
