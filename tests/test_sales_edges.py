@@ -161,3 +161,19 @@ def test_version_overlaps_match_all_pairs(spark):
         if lo <= hi:
             want[(a[0], b[0])] = (hi - lo).days + 1
     assert got == want
+
+
+def test_observed_checksum_equals_checksum_query(spark, tmp_path):
+    path = str(tmp_path / "curated")
+    df = raw(
+        spark,
+        {
+            "SALES_S01_20250301_T1.csv": [COMMA, "B1,1,P1,1,1.00,SALE,2025-03-01T10:00:00", "B1,2,,x,2.00,SALE,"],
+            "SALES_S02_20250401_T1.csv": [SEMI, "B2;1;P2;1.5;4.00;RETURN;01-04-2025 10:00:00"],
+        },
+    )
+    sales.ingest(df, path, reports=True)
+    written = spark.read.option("header", True).csv(f"{path}/_checksum").first()
+    direct = dataset_checksum(sales.read_curated(spark, path), sales.CHECKSUM_COLUMNS).first()
+    assert int(written.row_count) == direct.row_count == 3
+    assert written.checksum == direct.checksum

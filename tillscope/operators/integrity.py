@@ -22,6 +22,29 @@ def _encode(col: Column) -> Column:
     return F.when(text.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text))
 
 
+def _slice_sums(cols: Sequence[str]) -> list[Column]:
+    digest = F.sha2(F.concat(*[_encode(F.col(c)) for c in cols]), 256)
+    slices = [F.conv(F.substring(digest, 1 + 16 * i, 16), 16, 10).cast("decimal(38,0)") for i in range(4)]
+    return [F.sum(s).cast("decimal(38,0)").alias(f"s{i}") for i, s in enumerate(slices)]
+
+
+def checksum_aggregates(cols: Sequence[str]) -> list[Column]:
+    """Aggregates behind the checksum: row count and four summed 64-bit digest slices.
+
+    Usable with ``DataFrame.observe`` to fingerprint rows while another action
+    (such as a write) runs; ``checksum_from`` turns the values into the digest.
+    """
+    return [F.count(F.lit(1)).alias("row_count"), *_slice_sums(cols)]
+
+
+def checksum_from(row_count: int, sums: Sequence[object]) -> str:
+    """The checksum string for a row count and the four slice sums (None counts as 0)."""
+    import hashlib
+
+    text = ":".join([str(row_count), *[str(0 if s is None else int(s)) for s in sums]])
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def dataset_checksum(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Order-independent digest of the multiset of rows over ``cols``, with the row count.
 
@@ -30,11 +53,6 @@ def dataset_checksum(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     order, partitioning and file layout do not matter) and the sums are hashed
     once more. Decimal columns have a fixed scale, so equal values encode equally.
     """
-    digest = F.sha2(F.concat(*[_encode(F.col(c)) for c in cols]), 256)
-    slices = [F.conv(F.substring(digest, 1 + 16 * i, 16), 16, 10).cast("decimal(38,0)") for i in range(4)]
-    sums = df.select(*[s.alias(f"s{i}") for i, s in enumerate(slices)]).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.sum(f"s{i}").cast("decimal(38,0)").alias(f"s{i}") for i in range(4)],
-    )
+    sums = df.agg(*checksum_aggregates(cols))
     joined = F.concat_ws(":", F.col("row_count").cast("string"), *[F.coalesce(F.col(f"s{i}").cast("string"), F.lit("0")) for i in range(4)])
     return sums.select("row_count", F.sha2(joined, 256).alias("checksum"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from tillscope.functions.sales import (
     weekday_name,
 )
 from tillscope.operators.dedup import LINE_KEY, keep_first
+from tillscope.operators.integrity import checksum_aggregates, checksum_from
 from tillscope.operators.integrity import dataset_checksum as _checksum
 from tillscope.operators.integrity import key_uniqueness as _key_uniqueness
 from tillscope.operators.temporal import temporal_join
@@ -157,16 +158,24 @@ def ingest(raw: DataFrame, path: str, reports: bool = False) -> None:
 
     With ``reports`` the run also writes, next to the data (in folders Spark
     skips when reading the table), the per-file audit of lines before, removed
-    and after de-duplication, and the content checksum of the written rows.
+    and after de-duplication, and the content checksum of the written rows,
+    observed while they are written rather than read back.
     """
     spark = raw.sparkSession
-    write_curated(curate(parse_exports(raw)), path)
+    curated = curate(parse_exports(raw))
+    observation = Observation("curated_checksum") if reports else None
+    if observation is not None:
+        curated = curated.observe(observation, *checksum_aggregates(CHECKSUM_COLUMNS))
+    write_curated(curated, path)
     # Completion marker, written last; hidden from readers of the table.
     write_marker(spark, f"{path}/_ingested")
-    if reports:
-        stored = read_stored(raw.sparkSession, path)
+    if observation is not None:
+        stored = read_stored(spark, path)
         write_report(audit(raw, stored), f"{path}/_audit")
-        write_report(_checksum(stored, CHECKSUM_COLUMNS), f"{path}/_checksum")
+        m = observation.get
+        digest = checksum_from(m["row_count"], [m[f"s{i}"] for i in range(4)])
+        summary = spark.createDataFrame([(int(m["row_count"]), digest)], "row_count bigint, checksum string")
+        write_report(summary, f"{path}/_checksum")
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
