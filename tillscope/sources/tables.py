@@ -36,8 +36,17 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     return dataset_checksum(files, ["path", "length", "modificationTime"]).first()["checksum"][:24]
 
 
-def marker_exists(spark: SparkSession, path: str) -> bool:
-    """True when the completion marker folder ``path`` was written."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (a table folder or a completion marker).
+
+    Asks the Hadoop file system directly (no failing query is run); sessions
+    without a JVM gateway fall back to trying to read the marker.
+    """
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
     try:
         spark.read.text(path)
         return True
@@ -45,6 +54,11 @@ def marker_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def marker_exists(spark: SparkSession, path: str) -> bool:
+    """True when the completion marker folder ``path`` was written."""
+    return path_exists(spark, path)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Write a completion marker folder (a one-line text file) at ``path``."""
     import datetime as dt

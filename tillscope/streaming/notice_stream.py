@@ -16,22 +16,17 @@ overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.minhash import band_keys
 from tillscope.operators import lsh
 from tillscope.plans.notices import shingled, signed
+from tillscope.sources.tables import path_exists
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def index_batch(batch: DataFrame, batch_id: int, index_path: str, pairs_path: str) -> None:
