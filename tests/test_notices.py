@@ -20,6 +20,7 @@ def folder(name: str) -> str:
 
 
 def test_normalize_masks_codes_amounts_dates_and_boilerplate():
+    # Notice text made up for the test.
     text = normalize(
         "ＲＯＡＤ Widening",
         "Ref PWD/2025/8661 Rs. 1,23,456/- and 2.5 crore by 12-03-2025, 2025/01/15, 5 March 2025, March 5, 2025. "

@@ -1,4 +1,7 @@
-"""Edge cases of export parsing, keep-first curation, revenue and the checksum on hand-built lines."""
+"""Edge cases of export parsing, keep-first curation, revenue and the checksum on hand-built lines.
+
+All export lines, bills and codes below are made up for these tests.
+"""
 
 from __future__ import annotations
 
