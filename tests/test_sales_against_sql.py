@@ -15,6 +15,7 @@ CASES = [
     ("ingest_audit", Q.INGEST_AUDIT_SQL),
     ("resend_conflicts", Q.RESEND_CONFLICTS_SQL),
     ("key_uniqueness", Q.KEY_UNIQUENESS_SQL),
+    ("dataset_checksum", Q.DATASET_CHECKSUM_SQL),
     ("line_type_counts", Q.LINE_TYPE_COUNTS_SQL),
     ("build_dim_product", Q.BUILD_DIM_PRODUCT_SQL),
     ("build_fact_sales", Q.BUILD_FACT_SALES_SQL),

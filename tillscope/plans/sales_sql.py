@@ -249,3 +249,31 @@ JOIN products p ON r.product_code = p.product_code AND r.business_date BETWEEN p
 JOIN product_categories c ON p.category_id = c.category_id
 WHERE r.store_id = 'S05' AND r.business_date >= DATE '2025-10-01' AND r.business_date < DATE '2025-11-01'
 GROUP BY ALL ORDER BY revenue DESC"""
+
+# Checksum of the curated lines: each row's columns encoded as 'N' (null) or
+# 'V' || length || ':' || text, SHA-256 per row, the four 16-hex-digit slices
+# summed over all rows, then SHA-256 of 'count:s0:s1:s2:s3'.
+DATASET_CHECKSUM_SQL = "WITH " + CURATED_CTE + """,
+encoded AS (
+    SELECT sha256(concat(
+        CASE WHEN store_id IS NULL THEN 'N' ELSE 'V' || length(store_id) || ':' || store_id END,
+        CASE WHEN business_date IS NULL THEN 'N' ELSE 'V' || length(business_date::VARCHAR) || ':' || business_date::VARCHAR END,
+        CASE WHEN bill_no IS NULL THEN 'N' ELSE 'V' || length(bill_no) || ':' || bill_no END,
+        CASE WHEN line_no IS NULL THEN 'N' ELSE 'V' || length(line_no::VARCHAR) || ':' || line_no::VARCHAR END,
+        CASE WHEN product_code IS NULL THEN 'N' ELSE 'V' || length(product_code) || ':' || product_code END,
+        CASE WHEN qty IS NULL THEN 'N' ELSE 'V' || length(qty::VARCHAR) || ':' || qty::VARCHAR END,
+        CASE WHEN unit_price IS NULL THEN 'N' ELSE 'V' || length(unit_price::VARCHAR) || ':' || unit_price::VARCHAR END,
+        CASE WHEN line_type IS NULL THEN 'N' ELSE 'V' || length(line_type) || ':' || line_type END
+    )) AS d
+    FROM curated
+),
+sums AS (
+    SELECT count(*)::BIGINT AS row_count,
+           coalesce(sum(('0x' || substring(d, 1, 16))::UBIGINT::HUGEINT), 0) AS s0,
+           coalesce(sum(('0x' || substring(d, 17, 16))::UBIGINT::HUGEINT), 0) AS s1,
+           coalesce(sum(('0x' || substring(d, 33, 16))::UBIGINT::HUGEINT), 0) AS s2,
+           coalesce(sum(('0x' || substring(d, 49, 16))::UBIGINT::HUGEINT), 0) AS s3
+    FROM encoded
+)
+SELECT row_count, sha256(concat_ws(':', row_count::VARCHAR, s0::VARCHAR, s1::VARCHAR, s2::VARCHAR, s3::VARCHAR)) AS checksum
+FROM sums"""
