@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.minhash import band_keys
 from tillscope.operators import lsh
+from tillscope.operators.temporal import bounded_broadcast
 from tillscope.plans.notices import shingled, signed
 from tillscope.sources.tables import path_exists
 
@@ -36,7 +37,9 @@ def index_batch(batch: DataFrame, batch_id: int, index_path: str, pairs_path: st
     stored = _read_or_none(spark, index_path)
     prior = None if stored is None else stored.where(F.col("batch_id") != batch_id)
     if prior is not None:
-        docs = docs.join(prior.select("notice_id").distinct(), "notice_id", "left_anti")
+        # The batch is small next to the stored index: ship the batch, scan the index.
+        seen = prior.join(bounded_broadcast(docs.select("notice_id")), "notice_id", "left_semi").select("notice_id").distinct()
+        docs = docs.join(seen, "notice_id", "left_anti")
     sig = signed(shingled(docs, keep=("published_at",))).select("notice_id", "published_at", "signature")
     members = sig.select(
         "notice_id", "published_at",
@@ -45,7 +48,7 @@ def index_batch(batch: DataFrame, batch_id: int, index_path: str, pairs_path: st
         F.col("band").cast("int").alias("band"), "bucket_key", "notice_id", "published_at", F.lit(batch_id).cast("long").alias("batch_id")
     ).checkpoint()
     pool = members if prior is None else prior.select(*members.columns).unionByName(members)
-    n = members.select("band", "bucket_key", F.col("notice_id").alias("x"), F.col("published_at").alias("tx"))
+    n = bounded_broadcast(members.select("band", "bucket_key", F.col("notice_id").alias("x"), F.col("published_at").alias("tx")))
     o = pool.select("band", "bucket_key", F.col("notice_id").alias("y"), F.col("published_at").alias("ty"))
     hits = n.join(o, ["band", "bucket_key"]).where(F.col("x") != F.col("y")).select("x", "tx", "y", "ty").distinct()
     y_first = (F.col("ty") < F.col("tx")) | ((F.col("ty") == F.col("tx")) & (F.col("y") < F.col("x")))
