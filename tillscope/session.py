@@ -67,7 +67,9 @@ def ship_package(spark: SparkSession) -> None:
 
     The per-row helpers run as Arrow UDFs inside executors' Python workers,
     which need the package. The zip is written once per application below the
-    shared folder.
+    shared folder when that folder is a mounted path; with a remote store
+    (hdfs://, s3a://, ...) ship the package at submit time instead
+    (``--py-files``) and this is a no-op.
     """
     import os
     import zipfile
@@ -77,6 +79,9 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = new_work_dir(spark, "pyfiles")
+    if "://" in target and not target.startswith("file:"):
+        _SHIPPED.add(app)
+        return
     local = target[len("file:"):] if target.startswith("file:") else target
     os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "tillscope.zip")
