@@ -1,4 +1,4 @@
-"""Connected components of an undirected edge list, by iterated minimum-label propagation."""
+"""Connected components of an undirected edge list, by repeated contraction."""
 
 from __future__ import annotations
 
@@ -6,35 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id reachable from ``node``.
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node with an edge to another; component is the smallest node it can reach.
 
-    Each round every node takes the smallest label among itself and its
-    neighbours, then follows its label once more (pointer jumping), which
-    roughly halves the remaining distance. Labels are aggregated with a plain
-    ``min`` (partial aggregation before the shuffle, so a hub node does not
-    overload one task) and checkpointed every round to keep lineage short.
-    The loop ends when a round changes no label.
+    In each round every node joins the neighbour (or itself) that a hash, new
+    in every round, ranks lowest, and the edges are drawn anew between the
+    nodes joined. At least one end of every edge joins another node, so on
+    average half the nodes go, whatever the shape of the graph: a chain of n
+    nodes takes about log2(n) rounds. The loop ends when no edge is left.
+
+    Tables are checkpointed each round. Neighbours are ranked by an aggregate
+    that combines before the shuffle, and joins read plain tables, whose hot
+    keys adaptive execution can split.
     """
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = both.select(F.col("u").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.select(F.col("node").alias("u"), F.col("label").alias("nl")), "u").select(
-            F.col("v").alias("node"), F.col("nl").alias("label")
-        )
-        nearest = labels.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        hop = nearest.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (
-            nearest.join(hop, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        old = labels.select("node", F.col("label").alias("old"))
-        changed = jumped.join(old, "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    distinct = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
+    left = distinct.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
+    labels = left.select(F.explode(F.array("u", "v")).alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
+    round_ = 0
+    while left.limit(1).count():
+        round_ += 1
+        rank = lambda node: F.struct(F.xxhash64(node, F.lit(round_)).alias("rank"), node.alias("node"))
+        both = left.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")).select("e.*")
+        lowest = both.groupBy("u").agg(F.min(rank(F.col("v"))).alias("near"))
+        joined = lowest.select("u", F.least(F.col("near"), rank(F.col("u")))["node"].alias("joined")).checkpoint()
+        of = lambda name: joined.select(F.col("u").alias(name), F.col("joined").alias(f"{name}_joined"))
+        moved = left.join(of("u"), "u").join(of("v"), "v").where(F.col("u_joined") != F.col("v_joined"))
+        left = moved.select(F.least("u_joined", "v_joined").alias("u"), F.greatest("u_joined", "v_joined").alias("v")).distinct().checkpoint()
+        labels = labels.join(of("label"), "label", "left").select("node", F.coalesce("label_joined", "label").alias("label")).checkpoint()
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component")).checkpoint()
+    return labels.join(smallest, "label").select("node", "component")
