@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.stored import stored
-from tillscope.llm.text_arrays import U64, Texts, columns_of
+from tillscope.llm.text_arrays import U64, Texts, columns_of, mix
 from tillscope.session import ship_package
 from tillscope.sources.tables import read_table
 
@@ -83,8 +83,12 @@ def anchors(texts: Texts, window: int = WINDOW, digit: int = DIGIT) -> Anchors:
 def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in columns_of(batches, "text"):
         found = anchors(texts := Texts(batch.column(1)))
-        columns = [batch.column(0).take(pa.array(found.text)), pa.array((found.at - texts.offsets[found.text]).astype(np.int32))]
-        yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x.view(np.int64)) for x in (found.digit, found.whole))], ["id", "at", "digit", "whole"])
+        # Equal leaders of a chunk travel as one row with their number, so lines repeated everywhere stay light.
+        _, kept, copies = np.unique(mix(found.digit) ^ found.whole, return_index=True, return_counts=True)
+        text, at = found.text[kept], found.at[kept]
+        columns = [batch.column(0).take(pa.array(text)), pa.array((at - texts.offsets[text]).astype(np.int32))]
+        digits = [pa.array(x[kept].view(np.int64)) for x in (found.digit, found.whole)]
+        yield pa.RecordBatch.from_arrays([*columns, *digits, pa.array(copies.astype(np.int64))], ["id", "at", "digit", "whole", "copies"])
 
 
 def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,15 +156,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 62))).alias("id"), F.col(text_col).alias("text"))
-    leaders = texts.mapInArrow(_leaders, "id bigint, at int, digit bigint, whole bigint")
+    leaders = texts.mapInArrow(_leaders, "id bigint, at int, digit bigint, whole bigint, copies bigint")
     equal = Window.partitionBy("digit", "whole")
     grouped = leaders.repartition("digit").select(
-        "id", "at", "digit", F.count(F.lit(1)).over(equal).alias("equal"), F.row_number().over(equal.orderBy("id", "at")).alias("place")
+        "id", "at", "digit", "copies", F.sum("copies").over(equal).alias("equal"), F.row_number().over(equal.orderBy("id", "at")).alias("place")
     )
     same_digit = Window.partitionBy("digit")
     judged = grouped.select(
         "id", "at", "equal", "place",
-        F.count(F.lit(1)).over(same_digit).alias("alike"),
+        F.sum("copies").over(same_digit).alias("alike"),
         F.max(F.col("equal") == 1).over(same_digit).alias("any_open"),
     )
     state = F.when(F.col("equal") > 1, SAMPLE).when(F.col("alike") > 1, OPEN).otherwise(ALONE)
