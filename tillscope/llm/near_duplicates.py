@@ -185,7 +185,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with only the row of the smallest id of each linked group, all columns unchanged."""
     groups = link_near_duplicates(docs, id_col, text_col)
     gone = stored(groups.where(F.col("component_id") != F.coalesce("id", F.lit(_NO_ID))).select(F.col("id").alias("gone")), "near-copies")
-    return docs.join(gone, F.col(id_col) == F.col("gone"), "left_anti")
+    return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 #: Words remembered by a Python worker; beyond that it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 _PLAIN_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
