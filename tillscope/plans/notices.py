@@ -353,7 +353,8 @@ def index_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("band").cast("int"), "bucket_key", "notice_id")
+    """The memberships stored at ``path``; an index without any is a table without rows."""
+    return spark.read.schema("band int, bucket_key string, notice_id string").parquet(path).select("band", "bucket_key", "notice_id")
 
 
 def store_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -436,8 +437,9 @@ def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_candidates_capped(spark: SparkSession, data_dir: str, caps: Sequence[int] = BUCKET_CAPS) -> DataFrame:
     """LSH candidates per cap, skipping whole buckets larger than the cap."""
-    with_size = probe_candidates(spark, data_dir, _probes(spark, data_dir))
-    return lsh.capped_candidates(with_size, caps)
+    gindex, members = stored_groups(spark, data_dir)
+    within = gindex.where(F.col("size") <= max(caps))
+    return lsh.capped_candidates(lsh.group_candidates(within, members, _probes(spark, data_dir)), caps)
 
 
 def retrieval(spark: SparkSession, data_dir: str, index: DataFrame | None = None) -> DataFrame:
@@ -562,12 +564,13 @@ def candidate_work(spark: SparkSession, data_dir: str) -> DataFrame:
     both = work.unionByName(n, allowMissingColumns=True).agg(
         F.coalesce(F.sum("candidate_work"), F.lit(0)).cast("bigint").alias("candidate_work"), F.sum("n").cast("bigint").alias("n")
     )
-    all_pairs = (F.col("n") * (F.col("n") - 1) / 2).cast("bigint")
+    # One of n and n - 1 is even: halving it first keeps whole numbers exact and small.
+    all_pairs = F.expr("IF(n % 2 = 0, (n DIV 2) * (n - 1), n * ((n - 1) DIV 2))")
     return both.select(
         "candidate_work",
         all_pairs.alias("all_pairs"),
         F.try_divide(F.col("candidate_work"), all_pairs).cast("double").alias("fraction_examined"),
-        F.try_divide(F.col("candidate_work"), F.lit(48) * F.col("n") * (F.col("n") - 1)).cast("double").alias("fraction_like_for_like"),
+        F.try_divide(F.col("candidate_work"), F.lit(float(lsh.BANDS)) * F.col("n") * (F.col("n") - 1)).cast("double").alias("fraction_like_for_like"),
         (all_pairs - F.col("candidate_work")).alias("avoided"),
     )
 
@@ -605,14 +608,14 @@ def append_memberships(index_path: str, new: DataFrame) -> DataFrame:
     read before it changes; rerunning the same append inserts nothing.
     """
     spark = new.sparkSession
-    stored = spark.read.parquet(index_path).select(F.col("band").cast("int"), "bucket_key", "notice_id")
+    stored = read_index(spark, index_path)
     fresh = new.select("band", "bucket_key", "notice_id").distinct().join(stored, ["band", "bucket_key", "notice_id"], "left_anti")
     staged = fresh.checkpoint()
     lsh.write_index(staged, index_path, mode="append")
     return staged
 
 
-def append_index(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+def append_index(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Store the index of notices published before ``cutoff``, then append the full index twice."""
     docs = notice_features(spark, data_dir)
     path = new_work_dir(spark, "lsh_index")
@@ -621,9 +624,9 @@ def append_index(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.da
     full = stored_index(spark, data_dir)
     rows = []
     for append in (1, 2):
-        before = spark.read.parquet(path).count()
+        before = read_index(spark, path).count()
         inserted = append_memberships(path, full).count()
-        after = spark.read.parquet(path).count()
+        after = read_index(spark, path).count()
         rows.append((append, before, inserted, after))
     return spark.createDataFrame(rows, "append int, before bigint, inserted bigint, after bigint")
 
@@ -698,6 +701,45 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(grouped.select("set_id", "group_id", "group_size"), "set_id").select("notice_id", "group_id", "group_size")
 
 
+def duplicate_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, portals and publication span of every near-duplicate cluster.
+
+    A tender re-published over weeks and a portal's template filled in on one
+    day both make clusters; their spans and portals tell them apart.
+    """
+    docs = notice_features(spark, data_dir).select("notice_id", "portal_id", "published_at")
+    return docs.join(duplicate_groups(spark, data_dir), "notice_id").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.array_sort(F.collect_set("portal_id")).alias("portals"),
+        F.min("published_at").alias("first_published_at"),
+        F.max("published_at").alias("last_published_at"),
+    ).select(
+        "group_id", "group_size", F.size("portals").cast("bigint").alias("portal_count"), "portals", "first_published_at", "last_published_at",
+        ((F.unix_micros("last_published_at") - F.unix_micros("first_published_at")) / F.lit(86_400e6)).alias("span_days"),
+    )
+
+
+NOTICE_COLUMNS = ("notice_id", "portal_id", "published_at", "title", "body", "estimated_value", "closing_date")
+
+
+def unique_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tender once: the earliest notice of each near-duplicate cluster, and where else it appeared.
+
+    The earliest is found among identifiers and times alone, so the texts of
+    the other notices are never grouped.
+    """
+    docs = distinct_rows(read_table(spark, data_dir, "notices"), "notice_id").select(*NOTICE_COLUMNS)
+    groups = duplicate_groups(spark, data_dir).select("notice_id", "group_id")
+    dated = notice_features(spark, data_dir).select("notice_id", "portal_id", "published_at").join(groups, "notice_id", "left")
+    tenders = dated.groupBy(F.coalesce("group_id", "notice_id").alias("tender")).agg(
+        F.min(F.struct("published_at", "notice_id"))["notice_id"].alias("notice_id"),
+        F.count(F.lit(1)).alias("notice_count"),
+        F.array_sort(F.collect_set("portal_id")).alias("portals"),
+        F.max("published_at").alias("last_published_at"),
+    )
+    return docs.join(tenders.drop("tender"), "notice_id").select(*NOTICE_COLUMNS, "notice_count", "portals", "last_published_at")
+
+
 def portal_duplicate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portal: notices, and those with a near-duplicate on the same or on another portal."""
     docs = notice_features(spark, data_dir).select("notice_id", "portal_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -685,3 +685,106 @@ def federated_category_revenue(
     products = read_jdbc_table(spark, jdbc_url, products_table).select("product_code", "category_id", "valid_from", "valid_to")
     categories = read_jdbc_table(spark, jdbc_url, categories_table).select("category_id", "category_name")
     return category_revenue(lines, products, categories)
+
+
+# ---------------------------------------------------------------- deliveries and baskets
+
+
+def missing_days(files: DataFrame, stores: DataFrame) -> DataFrame:
+    """Unbroken runs of days without any export file, per store.
+
+    Days are expected from the first to the last business date of any file,
+    and not before a store opened. ``files`` has a ``file_name`` column.
+    """
+    store, day = name_parts(F.col("file_name"))
+    bad = F.raise_error(F.concat(F.lit("invalid export file name "), "file_name"))
+    covered = files.select("file_name").distinct().select(
+        F.coalesce(store, bad.cast("string")).alias("store_id"), F.coalesce(day, bad.cast("date")).alias("day")
+    ).distinct().checkpoint()
+    span = covered.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    first, last = (F.lit(d).cast("date") for d in span)
+    expected = stores.select("store_id", F.greatest(first, "opened_on").alias("since")).where(first.isNotNull() & (F.col("since") <= last))
+    # The days just outside the expected ones close the first and the last run.
+    edges = expected.select("store_id", F.explode(F.array(F.date_sub("since", 1), F.date_add(last, 1))).alias("day"))
+    inside = covered.join(expected, "store_id").where(F.col("day") >= F.col("since")).select("store_id", "day")
+    following = F.lead("day").over(Window.partitionBy("store_id").orderBy("day"))
+    gaps = inside.unionByName(edges).select("store_id", "day", following.alias("next")).where(F.datediff("next", "day") > 1)
+    return gaps.select(
+        "store_id", F.date_add("day", 1).alias("first_day"), F.date_sub("next", 1).alias("last_day"), (F.datediff("next", "day") - 1).alias("days")
+    )
+
+
+def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days for which a store delivered no export file, the usual cause of a gap to finance's totals."""
+    return missing_days(read_table(spark, data_dir, "till_exports"), read_table(spark, data_dir, "stores"))
+
+
+def restatements(raw: DataFrame) -> DataFrame:
+    """Lines and revenue of each month as they stood on every day on which files landed.
+
+    A sales line's kept copy changes only when an earlier file (or position)
+    lands, so each change is one entry that adds the new copy to its month and
+    one that takes the old one away. Running sums over these daily entries give
+    every snapshot without curating the exports again for each day.
+    """
+    landed = raw.groupBy("file_name").agg(F.to_date(F.min("landed_at")).alias("day"))
+    amount = F.coalesce(line_revenue(F.col("qty"), F.col("unit_price"), F.col("line_type")), F.lit(0)).cast("decimal(25,5)")
+    copies = parse_exports(raw).join(landed, "file_name").select(
+        *LINE_KEY, "day", F.struct("file_name", "line_number", F.trunc("business_date", "month").alias("month"), amount.alias("amount")).alias("copy")
+    )
+    daily = copies.groupBy(*LINE_KEY, "day").agg(F.min("copy").alias("copy"))
+    so_far = Window.partitionBy(*LINE_KEY).orderBy("day")
+    kept = daily.select("day", F.min("copy").over(so_far).alias("new"), F.min("copy").over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("old"))
+    changed = kept.where(~F.col("new").eqNullSafe(F.col("old")))
+    entries = changed.select("day", F.explode(F.array(
+        F.struct(F.col("new.month").alias("month"), F.lit(1).alias("lines"), F.col("new.amount").alias("amount")),
+        F.struct(F.col("old.month").alias("month"), F.lit(-1).alias("lines"), (-F.col("old.amount")).alias("amount")),
+    )).alias("e")).where(F.col("e.month").isNotNull())
+    changes = entries.groupBy("day", "e.month").agg(F.sum("e.lines").alias("lines"), F.sum("e.amount").alias("amount")).checkpoint()
+    # From here on there is one row for each day and month at most.
+    days = landed.select("day").distinct()
+    last = days.agg(F.max("day")).first()[0]
+    by_month = Window.partitionBy("month").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_month), 1), F.lit(last).cast("date"))
+    totals = changes.select("month", "day", until.alias("until"), F.sum("lines").over(by_month).alias("lines"), money(F.sum("amount").over(by_month)).alias("revenue"))
+    snapshots = totals.select("month", "lines", "revenue", F.explode(F.sequence("day", "until")).alias("day")).join(days, "day", "left_semi")
+    return snapshots.select("*", F.lag("revenue").over(by_month).alias("before"), F.lag("lines").over(by_month).alias("lines_before")).where("lines > 0").select(
+        F.col("day").alias("as_of_date"),
+        F.year("month").alias("year"),
+        F.month("month").alias("month"),
+        "lines",
+        "revenue",
+        (F.col("revenue") - F.when(F.col("lines_before") > 0, F.col("before")).otherwise(0)).cast("decimal(38,2)").alias("change"),
+    )
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue grew and changed as late files and resends landed."""
+    return restatements(read_table(spark, data_dir, "till_exports"))
+
+
+def bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products that share a bill, with support and lift.
+
+    A bill holds a product when its SALE and VOID lines leave a positive
+    quantity. Bills are small, so pairing within them grows with the lines.
+    """
+    held = fact.where(F.col("product_sk").isNotNull() & F.col("bill_no").isNotNull() & F.col("line_type").isin("SALE", "VOID"))
+    items = held.groupBy("store_id", "bill_no", "product_sk", "product_code").agg(F.sum("qty").alias("qty")).where("qty > 0").drop("qty").checkpoint()
+    baskets = items.select("store_id", "bill_no").distinct().count()
+    single = items.groupBy("product_sk").agg(F.count(F.lit(1)).alias("n"))
+    side = lambda x: items.select("store_id", "bill_no", F.col("product_sk").alias(f"product_{x}"), F.col("product_code").alias(f"code_{x}"))
+    pairs = side("a").join(side("b"), ["store_id", "bill_no"]).where("product_a < product_b AND code_a <> code_b")
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    for x in ("a", "b"):
+        counted = counted.join(single.select(F.col("product_sk").alias(f"product_{x}"), F.col("n").alias(f"baskets_{x}")), f"product_{x}")
+    return counted.select(
+        "product_a", "product_b", "baskets", "baskets_a", "baskets_b",
+        (F.col("baskets") / F.lit(float(baskets))).alias("support"),
+        (F.col("baskets") * F.lit(float(baskets)) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+    )
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products customers buy together, over all bills, to plan shelves and promotions."""
+    return bought_together(fact_sales(curated_lines(spark, data_dir), read_table(spark, data_dir, "products")))

@@ -42,12 +42,12 @@ PARSED_COLUMNS = (
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """Drop trailing CRs, the leading byte-order mark of line 1, and empty lines."""
+    """Drop trailing CRs, the leading byte-order mark of line 1, and empty lines after it."""
     text = F.regexp_replace(F.col("line_text"), "\r+$", "")
     text = F.when(F.col("line_number") == 1, F.regexp_replace(text, "^\\uFEFF", "")).otherwise(text)
     return (
         raw.select("file_name", "line_number", text.alias("line_text"))
-        .where(F.col("line_text") != "")
+        .where((F.col("line_text") != "") | (F.col("line_number") == 1))
     )
 
 
@@ -71,9 +71,9 @@ def _canonical_name(raw: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: separator, 1-based position of each required column, name parts.
+    """One row per file with a line 1: separator, 1-based position of each required column, name parts.
 
-    A bad file name or a missing required column raises an error as soon as
+    An empty line 1 has no columns. A bad file name or a missing required column raises an error as soon as
     any line of that file is read, so a run over bad input fails instead of
     loading partial data.
     """
@@ -106,12 +106,13 @@ def parse_exports(raw: DataFrame) -> DataFrame:
     """Every data line of every file, typed, with its file and line number.
 
     Repeated lines are kept; de-duplication is a separate step. Header and
-    empty lines are excluded. Bad numbers and timestamps become null and the
+    empty lines are excluded. A file whose header is missing fails the run. Bad numbers and timestamps become null and the
     row stays.
     """
     heads = bounded_broadcast(file_headers(clean_lines(raw)), HEADER_BROADCAST_ROWS)
     data = clean_lines(spread_if_narrow(raw)).where(F.col("line_number") > 1)
-    joined = data.join(heads, "file_name", "inner")
+    no_header = F.raise_error(F.concat(F.lit("invalid export file "), "file_name", F.lit(": no header line")))
+    joined = data.join(heads, "file_name", "left").withColumn("sep", F.coalesce("sep", no_header.cast("string")))
     fields = _split(F.col("line_text"), F.col("sep"))
 
     def field(name: str) -> Column:
