@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 
-import numpy as np
-
-#: Words remembered by a Python worker; beyond that it starts afresh.
-MAX_WORDS = 400_000
+#: Words remembered by a Python worker since it last put its memory aside; those put aside before are forgotten then.
+MAX_WORDS = 350_000
 _PLAIN_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
@@ -23,10 +23,18 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.aside.get(word)
+        if ids is None:
+            tokens = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+            if sys.byteorder == "big":
+                tokens.byteswap()
+            ids = tokens.tobytes()
         if len(self) >= MAX_WORDS:
+            # Frequent words come back from aside, so only rare ones are encoded again.
+            self.aside = dict(self)
             self.clear()
         self[word] = ids
         return ids
