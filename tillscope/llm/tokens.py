@@ -24,10 +24,17 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.aside: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        #: Whether the tokenizer ignores case and sets final marks apart; then a plain word is encoded once for all its forms.
+        self.plain = ids("Words.") == ids("words") + ids(".") and ids("Words,") == ids("words") + ids(",")
 
     def __missing__(self, word: str) -> bytes:
         ids = self.aside.get(word)
-        if ids is None:
+        if ids is None and self.plain and word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif ids is None and self.plain and word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        elif ids is None:
             tokens = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
             if sys.byteorder == "big":
                 tokens.byteswap()
