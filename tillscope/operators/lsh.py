@@ -84,6 +84,25 @@ def group_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = B
     return gi, members
 
 
+def linked_groups(gindex: DataFrame, probe_groups: DataFrame) -> DataFrame:
+    """``(probe_group, group, min_size)``: groups sharing a bucket with each probe group (itself included)."""
+    p = gindex.join(probe_groups, "group", "left_semi").select("band", "bucket_key", F.col("group").alias("probe_group"), "size")
+    c = gindex.select("band", "bucket_key", "group")
+    return p.join(c, ["band", "bucket_key"]).groupBy("probe_group", "group").agg(F.min("size").alias("min_size"))
+
+
+def candidate_counts(linked: DataFrame, members: DataFrame, caps: Sequence[int]) -> DataFrame:
+    """Candidates of one member of each probe group: ``n_none`` without a cap, and ``n_<cap>`` for each cap.
+
+    Group sizes are summed; the member itself, found in its own group, is taken off.
+    """
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("m"))
+    others = F.col("m") - (F.col("group") == F.col("probe_group")).cast("bigint")
+    return linked.join(sizes, "group").groupBy("probe_group").agg(
+        F.sum(others).alias("n_none"), *[F.sum(F.when(F.col("min_size") <= c, others)).alias(f"n_{c}") for c in caps]
+    )
+
+
 def group_candidates(gindex: DataFrame, members: DataFrame, probes: DataFrame, id_col: str = "notice_id") -> DataFrame:
     """``(probe_id, candidate_id, min_size)`` from the group-level index, expanded to member documents.
 
@@ -95,11 +114,8 @@ def group_candidates(gindex: DataFrame, members: DataFrame, probes: DataFrame, i
     probe_groups = probes.select(F.col("probe_id").alias(id_col)).distinct().join(members, id_col).select(
         F.col(id_col).alias("probe_id"), F.col("group").alias("pg")
     )
-    p = gindex.join(probe_groups.select(F.col("pg").alias("group")).distinct(), "group", "left_semi").select(
-        "band", "bucket_key", F.col("group").alias("pg"), "size"
-    )
-    c = gindex.select("band", "bucket_key", F.col("group").alias("cg"))
-    group_pairs = p.join(c, ["band", "bucket_key"]).groupBy("pg", "cg").agg(F.min("size").alias("min_size"))
+    linked = linked_groups(gindex, probe_groups.select(F.col("pg").alias("group")).distinct())
+    group_pairs = linked.select(F.col("probe_group").alias("pg"), F.col("group").alias("cg"), "min_size")
     expanded = (
         probe_groups.join(group_pairs, "pg")
         .join(members.select(F.col(id_col).alias("candidate_id"), F.col("group").alias("cg")), "cg")

@@ -361,13 +361,15 @@ def store_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Build the index of all notices and store it at ``path`` (replacing it); returns it read back.
 
     Next to it (in folders readers of the index skip) go the signature-group
-    form of the index and the notice-to-group map used for candidate retrieval.
+    form of the index and the notice-to-group map used for candidate retrieval,
+    and the profile of its buckets.
     """
     feats = notice_features(spark, data_dir)
     lsh.write_index(index_of(feats), path)
     gindex, members = lsh.group_index(feats.select("notice_id", "signature"))
     lsh.write_index(gindex, f"{path}/_groups")
     members.write.mode("overwrite").parquet(f"{path}/_members")
+    profile(read_index(spark, path), feats).write.mode("overwrite").parquet(f"{path}/_profile")
     write_marker(spark, f"{path}/_built")
     return read_index(spark, path)
 
@@ -380,6 +382,12 @@ def stored_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return gindex, spark.read.parquet(f"{path}/_members")
 
 
+def stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every bucket, stored with the index."""
+    stored_index(spark, data_dir)
+    return spark.read.parquet(f"{index_path(spark, data_dir)}/_profile")
+
+
 def probe_candidates(spark: SparkSession, data_dir: str, probes: DataFrame) -> DataFrame:
     """``(probe_id, candidate_id, min_size)`` over the stored index, via signature groups."""
     gindex, members = stored_groups(spark, data_dir)
@@ -420,7 +428,7 @@ def lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the banded LSH index; also write bucket profile and hot bucket reports."""
     root = new_work_dir(spark, "lsh_reports")
     index = store_index(spark, data_dir, index_path(spark, data_dir))
-    prof = profile(index, notice_features(spark, data_dir))
+    prof = stored_profile(spark, data_dir)
     write_report(prof, f"{root}/bucket_profile")
     write_report(hottest(prof), f"{root}/hot_buckets")
     return index
@@ -442,29 +450,28 @@ def lsh_candidates_capped(spark: SparkSession, data_dir: str, caps: Sequence[int
     return lsh.capped_candidates(lsh.group_candidates(within, members, _probes(spark, data_dir)), caps)
 
 
-def retrieval(spark: SparkSession, data_dir: str, index: DataFrame | None = None) -> DataFrame:
+def retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled pair rows with true 5-shingle Jaccard and min shared bucket size (null: not a candidate).
 
     Also carries the probe's candidate count for no cap and for each bucket cap.
+    Candidates are counted and looked up among groups of equal signatures, so
+    they are never listed one by one.
     """
     pairs = labelled_pairs(spark, data_dir)
-    probes = pairs.select(F.col("notice_id_a").alias("probe_id"))
-    if index is None:
-        with_size = probe_candidates(spark, data_dir, probes).checkpoint()
-    else:
-        with_size = lsh.candidates_with_bucket_size(index, probes).checkpoint()
-    counts = with_size.groupBy("probe_id").agg(
-        F.count(F.lit(1)).alias("n_none"), *[F.count_if(F.col("min_size") <= c).alias(f"n_{c}") for c in BUCKET_CAPS]
-    )
-    feats = pair_feature_table(spark, data_dir)
-    rows = attach(pairs, feats, ["shingles_5"])
-    rows = rows.join(counts, rows["notice_id_a"] == counts["probe_id"], "left").drop("probe_id")
-    link = with_size.select(F.col("probe_id").alias("_a"), F.col("candidate_id").alias("_b"), "min_size")
-    rows = rows.join(link, (rows["notice_id_a"] == link["_a"]) & (rows["notice_id_b"] == link["_b"]), "left")
+    gindex, members = stored_groups(spark, data_dir)
+    probes = members.join(_probes(spark, data_dir), F.col("notice_id") == F.col("probe_id"), "left_semi")
+    linked = lsh.linked_groups(gindex, probes.select("group").distinct()).checkpoint()
+    counts = lsh.candidate_counts(linked, members, BUCKET_CAPS)
+    rows = attach(pairs, pair_feature_table(spark, data_dir), ["shingles_5"])
+    group_of = lambda end: members.select(F.col("notice_id").alias(f"notice_id_{end}"), F.col("group").alias(f"group_{end}"))
+    rows = rows.join(group_of("a"), "notice_id_a", "left").join(group_of("b"), "notice_id_b", "left")
+    rows = rows.join(counts.withColumnRenamed("probe_group", "group_a"), "group_a", "left")
+    link = linked.select(F.col("probe_group").alias("group_a"), F.col("group").alias("group_b"), "min_size")
+    rows = rows.join(link, ["group_a", "group_b"], "left")
     return rows.select(
         "notice_id_a", "notice_id_b", "label",
         jaccard(F.col("shingles_5_a"), F.col("shingles_5_b")).alias("true_similarity"),
-        "min_size",
+        F.when(F.col("notice_id_a") != F.col("notice_id_b"), F.col("min_size")).alias("min_size"),
         *[F.coalesce(F.col(f"n_{c}"), F.lit(0)).cast("bigint").alias(f"n_{c}") for c in ("none", *BUCKET_CAPS)],
     )
 
@@ -532,7 +539,7 @@ def lsh_survival_curve(spark: SparkSession, data_dir: str, report_path: str | No
 
 def bucket_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memberships, buckets and the mean, median, 95th percentile and largest bucket size."""
-    sizes = lsh.bucket_sizes(stored_index(spark, data_dir))
+    sizes = stored_profile(spark, data_dir).select("size")
     return sizes.agg(
         F.sum("size").cast("bigint").alias("memberships"),
         F.count(F.lit(1)).alias("buckets"),
@@ -547,7 +554,7 @@ def bucket_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and dominant portal of every LSH bucket."""
-    return profile(stored_index(spark, data_dir), notice_features(spark, data_dir))
+    return stored_profile(spark, data_dir)
 
 
 def hot_buckets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -558,7 +565,7 @@ def hot_buckets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def candidate_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered candidate pairs implied by the buckets (once per band) against all-pairs comparison."""
     docs = notice_features(spark, data_dir)
-    sizes = lsh.bucket_sizes(stored_index(spark, data_dir))
+    sizes = stored_profile(spark, data_dir).select("size")
     work = sizes.agg(F.sum(F.col("size") * (F.col("size") - 1)).cast("bigint").alias("candidate_work"))
     n = docs.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     both = work.unionByName(n, allowMissingColumns=True).agg(
@@ -642,13 +649,11 @@ def lookup(index_path: str, spark: SparkSession, band: int, bucket_key: str) ->
 
 def lookup_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the largest bucket, answered from the stored index by band and key."""
-    path = index_path(spark, data_dir)
-    index = stored_index(spark, data_dir)
     docs = notice_features(spark, data_dir)
-    top = hottest(profile(index, docs), 1).select("band", "bucket_key").first()
+    top = hottest(stored_profile(spark, data_dir), 1).select("band", "bucket_key").first()
     if top is None:
         return spark.createDataFrame([], "band int, bucket_key string, notice_id string, portal_id string")
-    members = lookup(path, spark, top["band"], top["bucket_key"])
+    members = lookup(index_path(spark, data_dir), spark, top["band"], top["bucket_key"])
     return members.join(docs.select("notice_id", "portal_id"), "notice_id", "left").select("band", "bucket_key", "notice_id", "portal_id")
 
 
@@ -741,19 +746,34 @@ def unique_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portal_duplicate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per portal: notices, and those with a near-duplicate on the same or on another portal."""
-    docs = notice_features(spark, data_dir).select("notice_id", "portal_id")
-    pairs = exact_pairs(spark, data_dir).select("id_a", "id_b")
-    pa = docs.select(F.col("notice_id").alias("id_a"), F.col("portal_id").alias("pa"))
-    pb = docs.select(F.col("notice_id").alias("id_b"), F.col("portal_id").alias("pb"))
-    p = pairs.join(pa, "id_a").join(pb, "id_b").select("id_a", "id_b", (F.col("pa") == F.col("pb")).alias("same"))
-    ends = p.select(F.col("id_a").alias("notice_id"), "same").unionByName(p.select(F.col("id_b").alias("notice_id"), "same"))
-    flags = ends.groupBy("notice_id").agg(F.max(F.col("same").cast("int")).alias("s"), F.max((~F.col("same")).cast("int")).alias("o"))
-    per = docs.join(flags, "notice_id", "left")
-    return per.groupBy("portal_id").agg(
-        F.count(F.lit(1)).alias("notices"),
-        F.count_if(F.col("s") == 1).alias("with_same_portal_duplicate"),
-        F.count_if(F.col("o") == 1).alias("with_other_portal_duplicate"),
+    """Per portal: notices, and those with a near-duplicate on the same or on another portal.
+
+    Worked out on distinct shingle sets and the portals that carry each, so the
+    pairs within a group of copies are never listed. Notices without shingles
+    resemble nothing.
+    """
+    features = notice_features(spark, data_dir)
+    sets, members = distinct_sets(features.select("notice_id", "shingles_5"), "notice_id", "shingles_5")
+    pairs = verify(prefix_candidates(sets, SAME_THRESHOLD), sets, SAME_THRESHOLD).select("set_a", "set_b").checkpoint()
+    portals = features.select("notice_id", "portal_id")
+    carried = members.join(portals, "notice_id").groupBy("set_id", "portal_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    both_ways = pairs.unionByName(pairs.select(F.col("set_b").alias("set_a"), F.col("set_a").alias("set_b")))
+    near = both_ways.join(carried.select(F.col("set_id").alias("set_b"), "portal_id"), "set_b").select(
+        F.col("set_a").alias("set_id"), "portal_id", F.lit(True).alias("near")
+    ).distinct()
+    reach = near.select("set_id", "portal_id").unionByName(carried.select("set_id", "portal_id")).groupBy("set_id").agg(
+        F.min("portal_id").alias("first"), F.max("portal_id").alias("last")
+    )
+    found = carried.join(reach, "set_id").join(near, ["set_id", "portal_id"], "left")
+    same = (F.col("n") > 1) | F.col("near").isNotNull()
+    other = (F.col("first") != F.col("portal_id")) | (F.col("last") != F.col("portal_id"))
+    rates = found.groupBy("portal_id").agg(
+        F.sum(F.when(same, F.col("n")).otherwise(0)).alias("same"), F.sum(F.when(other, F.col("n")).otherwise(0)).alias("other")
+    )
+    return portals.groupBy("portal_id").agg(F.count(F.lit(1)).alias("notices")).join(rates, "portal_id", "left").select(
+        "portal_id", "notices",
+        F.coalesce("same", F.lit(0)).cast("bigint").alias("with_same_portal_duplicate"),
+        F.coalesce("other", F.lit(0)).cast("bigint").alias("with_other_portal_duplicate"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tillscope.operators.integrity import dataset_checksum as _checksum
 from tillscope.operators.integrity import key_uniqueness as _key_uniqueness
 from tillscope.operators.temporal import temporal_join
 from tillscope.session import new_work_dir, shared_root
+from tillscope.sources.export_files import parse_export_folder
 from tillscope.sources.exports import name_parts, parse_exports
 from tillscope.sources.reports import write_report
 from tillscope.sources.tables import marker_exists, read_table, table_fingerprint, write_marker
@@ -62,8 +64,8 @@ CHECKSUM_COLUMNS = ("store_id", "business_date", "bill_no", "line_no", "product_
 # ---------------------------------------------------------------- curation
 
 
-def curate(parsed: DataFrame) -> DataFrame:
-    """Keep-first de-duplication plus derived columns; keeps ``file_name`` and ``line_number`` of the kept copy."""
+def curate(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keep-first de-duplication plus derived columns; keeps ``file_name``, ``line_number`` and ``keep`` of the kept copy."""
     kept = keep_first(parsed, LINE_KEY)
     return kept.select(
         *CURATED_COLUMNS[:9],
@@ -72,6 +74,7 @@ def curate(parsed: DataFrame) -> DataFrame:
         F.month("business_date").alias("month"),
         "file_name",
         "line_number",
+        *keep,
     )
 
 
@@ -112,7 +115,7 @@ def curated_month(spark: SparkSession, data_dir: str, year: int, month: int) ->
     return lines.where(in_month(F.col("business_date"), year, month))
 
 
-def write_curated(df: DataFrame, path: str) -> None:
+def write_curated(df: DataFrame, path: str, schema: T.StructType = STORED_SCHEMA) -> None:
     """Write curated lines (with the source of each kept copy) partitioned by store, year and month.
 
     Dynamic partition overwrite replaces only the store-months present in
@@ -121,7 +124,7 @@ def write_curated(df: DataFrame, path: str) -> None:
     several files instead of one straggler task.
     """
     (
-        df.select(*[f.name for f in STORED_SCHEMA.fields])
+        df.select(*schema.names)
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -189,6 +192,22 @@ def ingest_sales(spark: SparkSession, data_dir: str, out_path: str | None = None
     return read_curated(spark, path)
 
 
+ARRIVAL_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("arrived_at", T.TimestampType())])
+
+
+def ingest_export_folder(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Load the export files in a landing folder into a partitioned curated table and return it.
+
+    Files are CSV or Parquet. ``arrived_at`` is the modification time of the
+    file that each line was kept from, in whole seconds; it never decides which
+    copy is kept.
+    """
+    path = out_path or new_work_dir(spark, "landed_sales")
+    lines = curate(parse_export_folder(spark, folder), ["landed_at"])
+    write_curated(lines.withColumn("arrived_at", F.date_trunc("second", "landed_at")), path, ARRIVAL_SCHEMA)
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(path).select(*ARRIVAL_SCHEMA.names)
+
+
 def parse_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line conformed to the sales schema, before de-duplication."""
     return parsed_exports(spark, data_dir)
@@ -230,8 +249,8 @@ def audit(raw: DataFrame, kept: DataFrame) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, kept and removed data lines per export file."""
-    raw = read_table(spark, data_dir, "till_exports")
-    return audit(raw, curate(parse_exports(raw)))
+    curated_lines(spark, data_dir)
+    return audit(read_table(spark, data_dir, "till_exports"), read_stored(spark, curated_path(spark, data_dir)))
 
 
 _COMPARED = ("product_code", "qty", "unit_price", "line_type", "ts")
@@ -486,6 +505,19 @@ def read_finance(finance: DataFrame) -> DataFrame:
     ).where(F.col("finance_revenue").isNotNull())
 
 
+def read_finance_file(spark: SparkSession, path: str) -> DataFrame:
+    """Finance control totals from the CSV file kept by hand.
+
+    A line counts when it has exactly two fields and the second is a plain
+    number, which the header's is not; any other line is skipped, never repaired.
+    """
+    fields = spark.read.text(path).select(F.split("value", ",", -1).alias("f")).where(F.size("f") == 2)
+    totals = fields.where(F.col("f")[1].rlike(r"^-?[0-9]+(\.[0-9]+)?$"))
+    return totals.select(
+        F.nullif(F.col("f")[0], F.lit("")).alias("month"), F.col("f")[1].cast("decimal(18,2)").alias("finance_revenue")
+    )
+
+
 # Months whose differences have a known explanation, by month number.
 KNOWN_REASONS = {3: "REVENUE DEFINITION DIFFERENCE", 7: "SOURCE-DATA ISSUE"}
 

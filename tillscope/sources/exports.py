@@ -9,6 +9,8 @@ bound by header name per file rather than by position.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,12 @@ PARSED_COLUMNS = (
 )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop trailing CRs, the leading byte-order mark of line 1, and empty lines after it."""
     text = F.regexp_replace(F.col("line_text"), "\r+$", "")
     text = F.when(F.col("line_number") == 1, F.regexp_replace(text, "^\\uFEFF", "")).otherwise(text)
     return (
-        raw.select("file_name", "line_number", text.alias("line_text"))
+        raw.select("file_name", "line_number", text.alias("line_text"), *keep)
         .where((F.col("line_text") != "") | (F.col("line_number") == 1))
     )
 
@@ -102,23 +104,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_exports(raw: DataFrame) -> DataFrame:
-    """Every data line of every file, typed, with its file and line number.
+def typed_lines(lines: DataFrame, field: Callable[[str], Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Sales lines with their final types; ``field`` gives the text of a required column.
 
-    Repeated lines are kept; de-duplication is a separate step. Header and
-    empty lines are excluded. A file whose header is missing fails the run. Bad numbers and timestamps become null and the
-    row stays.
+    Bad numbers and timestamps become null and the row stays.
     """
-    heads = bounded_broadcast(file_headers(clean_lines(raw)), HEADER_BROADCAST_ROWS)
-    data = clean_lines(spread_if_narrow(raw)).where(F.col("line_number") > 1)
-    no_header = F.raise_error(F.concat(F.lit("invalid export file "), "file_name", F.lit(": no header line")))
-    joined = data.join(heads, "file_name", "left").withColumn("sep", F.coalesce("sep", no_header.cast("string")))
-    fields = _split(F.col("line_text"), F.col("sep"))
-
-    def field(name: str) -> Column:
-        return F.get(fields, F.col(f"pos_{name}") - 1)
-
-    return joined.select(
+    return lines.select(
         "file_name",
         F.col("line_number").cast("int").alias("line_number"),
         "store_id",
@@ -130,4 +121,23 @@ def parse_exports(raw: DataFrame) -> DataFrame:
         decimal_or_null(field("unit_price"), 12, 2).alias("unit_price"),
         F.upper(strip_ws(field("line_type"))).alias("line_type"),
         parse_ts(field("ts")).alias("ts"),
+        *keep,
     )
+
+
+def parse_exports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every data line of every file, typed, with its file and line number (and the ``keep`` columns of ``raw``).
+
+    Repeated lines are kept; de-duplication is a separate step. Header and
+    empty lines are excluded. A file whose header is missing fails the run.
+    """
+    heads = bounded_broadcast(file_headers(clean_lines(raw)), HEADER_BROADCAST_ROWS)
+    data = clean_lines(spread_if_narrow(raw), keep).where(F.col("line_number") > 1)
+    no_header = F.raise_error(F.concat(F.lit("invalid export file "), "file_name", F.lit(": no header line")))
+    joined = data.join(heads, "file_name", "left").withColumn("sep", F.coalesce("sep", no_header.cast("string")))
+    fields = _split(F.col("line_text"), F.col("sep"))
+
+    def field(name: str) -> Column:
+        return F.get(fields, F.col(f"pos_{name}") - 1)
+
+    return typed_lines(joined, field, keep)
