@@ -40,11 +40,11 @@ def test_dropping_exact_duplicates_keeps_columns_and_one_of_repeated_rows(with_r
     assert len(texts) == len(set(texts)) and left.where("doc_id IS NULL").count() == 0
 
 
-def brute_groups(texts: dict, percent: int) -> dict:
+def brute_groups(texts: dict, size: int, percent: int) -> set:
     sets = {}
     for key, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
-        sets[key] = {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+        sets[key] = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
     group = {k: k for k in sets}
     changed = True
     while changed:
@@ -58,19 +58,21 @@ def brute_groups(texts: dict, percent: int) -> dict:
     return {(k, len(sets[k]), group[k]) for k in sets}
 
 
-@pytest.mark.parametrize("cell", [near_duplicates.CELL_SHINGLES, 150])
-def test_near_duplicates_match_brute_force(documents, monkeypatch, cell):
+@pytest.mark.parametrize(("cell", "words", "percent"), [(near_duplicates.CELL_SHINGLES, 4, 85), (150, 4, 85), (150, 5, 80)])
+def test_near_duplicates_match_brute_force(documents, monkeypatch, cell, words, percent):
     monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", cell)  # small cells split the gatherings into blocks
-    assert {tuple(row) for row in near_duplicates.link_near_duplicates(documents).collect()} == brute_groups(texts_of(documents), 85)
+    found = near_duplicates.link_near_duplicates(documents, words=words, percent=percent)
+    assert {tuple(row) for row in found.collect()} == brute_groups(texts_of(documents), words, percent)
 
 
-def test_linked_sets_always_share_a_signature():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_always_share_a_signature(percent):
     rng = np.random.default_rng(3)
-    bands = near_duplicates.size_bands(85, 1 << 20)
+    bands = near_duplicates.size_bands(percent, 1 << 20)
     for size in (6, 7, 13, 40, 41, 160, 900):
         for _ in range(60):
             a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
-            most = int(size * 15 / 100)  # removing that many leaves 85 percent
+            most = size * (100 - percent) // 100  # removing that many leaves enough in common
             b = np.unique(a[rng.permutation(size)[: size - rng.integers(0, most + 1)]])
             a = np.unique(a)
             assert len(a) == len(b) or np.intersect1d(near_duplicates.signatures(a, bands), near_duplicates.signatures(b, bands)).size
@@ -78,7 +80,7 @@ def test_linked_sets_always_share_a_signature():
 
 def test_dropping_near_duplicates_keeps_the_smallest_id(with_repeats, documents):
     left = near_duplicates.drop_near_duplicates(documents)
-    want = {k for k, _, group in brute_groups(texts_of(documents), 85) if k == group}
+    want = {k for k, _, group in brute_groups(texts_of(documents), 5, 80) if k == group}
     assert left.columns == documents.columns and {row.doc_id for row in left.collect()} == want
     near_duplicates.drop_near_duplicates(with_repeats).collect()
 

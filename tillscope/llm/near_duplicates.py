@@ -24,8 +24,8 @@ from tillscope.session import ship_package
 from tillscope.sources.tables import read_table
 
 #: Words of a shingle, and the similarity (shared of all shingles, in percent) from which documents are linked.
-SHINGLE_WORDS = 4
-PERCENT = 85
+SHINGLE_WORDS = 5
+PERCENT = 80
 #: Ratio of the largest to the smallest size in a band; what one task compares at a time, in shingles.
 BAND_RATIO = 1.2
 CELL_SHINGLES = 2_000_000
@@ -181,13 +181,13 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["centre", "id"])
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with only the row of the smallest id of each linked group, all columns unchanged."""
-    groups = link_near_duplicates(docs, id_col, text_col)
+    groups = link_near_duplicates(docs, id_col, text_col, words, percent)
     gone = stored(groups.where(F.col("component_id") != F.coalesce("id", F.lit(_NO_ID))).select(F.col("id").alias("gone")), "near-copies")
     return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: the size of its shingle set and its group of near-duplicates."""
-    return link_near_duplicates(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    """For every document: the number of its four-word shingles, and its group by links of 85 percent or more."""
+    return link_near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85).withColumnRenamed("id", "doc_id")
