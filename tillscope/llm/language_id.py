@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm.text_arrays import Texts, chunks
+from tillscope.llm.text_arrays import Texts, chunks, release_memory
 from tillscope.session import ship_package
 from tillscope.sources.tables import read_table
 
@@ -122,6 +122,7 @@ def predict(array: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
         letters = np.array([any(map(str.isalpha, x or "")) for x in part.to_pylist()], bool)
         names += [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, letters)]
         scores.append(np.where(letters, share, 0.0))
+    release_memory()
     return names, np.concatenate(scores)
 
 

@@ -133,8 +133,15 @@ def window_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.
     return mix(total), at
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a Python worker otherwise holds the peak of every stage it served."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def columns_of(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The batches cut into chunks of bounded text."""
     for batch in batches:
         for first, end in chunks(batch.column(batch.schema.get_field_index(text))):
             yield batch.slice(first, end - first)
+    release_memory()
