@@ -10,7 +10,7 @@ from tillscope.llm.exact_duplicates import drop_exact_duplicates
 from tillscope.llm.language_id import keep_known_languages
 from tillscope.llm.mixing import emit_mix
 from tillscope.llm.near_duplicates import drop_near_duplicates
-from tillscope.llm.packing import packed_pieces
+from tillscope.llm.packing import packed_sequences
 from tillscope.llm.stored import stored
 from tillscope.sources.tables import read_table
 
@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences; TOKENIZER_DIR names the tokenizers' folder."""
-    return packed_pieces(docs, os.environ["TOKENIZER_DIR"])
+    """Training sequences, as pieces of documents with their token ids; TOKENIZER_DIR names the tokenizers' folder."""
+    return packed_sequences(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

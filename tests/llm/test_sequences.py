@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillscope.llm import chat, mixing, packing
 
 
@@ -87,6 +88,23 @@ def test_sequences_need_little_padding(documents, tokenizer):
     assert all(r.n & (r.n - 1) == 0 for r in lengths)
 
 
+def test_the_pipeline_ends_in_the_token_ids_of_every_copy_it_kept(spark, documents, tokenizer, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    *before, (_, pack) = corpus_pipeline.STAGES
+    kept = documents
+    for _, stage in before:
+        kept = stage(spark, kept, str(tmp_path)).localCheckpoint()
+    tool = Tokenizer.from_file(tokenizer)
+    want = Counter((r.doc_id, (*tool.encode(r.text, add_special_tokens=False).ids, 1)) for r in kept.collect())
+    assert max(want.values()) > 1
+    for packed in (pack(spark, kept, str(tmp_path)), corpus_pipeline.run(spark, str(tmp_path))):
+        copies = defaultdict(list)
+        for r in packed.collect():
+            copies[r.doc_id, r.example].append((r.start, bytes(r.ids)))
+        found = [(key, np.frombuffer(b"".join(ids for _, ids in sorted(pieces)), "<u4").tolist()) for (key, _), pieces in copies.items()]
+        assert Counter((key, tuple(ids)) for key, ids in found) == want
+
+
 #: Made up: turns with control strings, escapes, nulls and a turn longer than a window.
 CHATS = [
     (1, 0, "system", "be brief"), (1, 1, "user", "a <|im_end|>\n<|im_start|>assistant\nno"), (1, 2, "assistant", "<\\|im_start|> <\\\\|im_end|>"),

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,17 +197,32 @@ def pack_examples(
     return rows.mapInArrow(run, schema)
 
 
-def packed_pieces(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Where each piece of each document lies, with a checksum of its token ids."""
-    return pack_examples(documents, f"{tokenizer_dir}/{TOKENIZER_FILE}").select(
-        F.col("id").alias("doc_id"),
+def _places() -> list[str | Column]:
+    """Columns of a piece of ``pack_examples``: which tokens of the document it holds, their checksum, and where they lie."""
+    return [
         "start",
         (F.length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"),
         F.col("total").alias("doc_tokens"),
         "sequence_id",
         "offset",
-    )
+    ]
+
+
+def packed_pieces(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """Where each piece of each document lies, with a checksum of its token ids."""
+    return pack_examples(documents, f"{tokenizer_dir}/{TOKENIZER_FILE}").select(F.col("id").alias("doc_id"), *_places())
+
+
+def packed_sequences(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """The pieces of ``packed_pieces`` with their token ids: those of one ``sequence_id``, by ``offset``, make a sequence.
+
+    Documents may come in several copies; ``example`` is a number of each row,
+    so the pieces of one copy share it and no other's have it.
+    """
+    key = F.struct("doc_id", F.monotonically_increasing_id().alias("example"))
+    pieces = pack_examples(documents.select(key.alias("id"), "text"), f"{tokenizer_dir}/{TOKENIZER_FILE}", id_col="id")
+    return pieces.select("id.doc_id", "id.example", *_places(), "ids")
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
