@@ -60,6 +60,9 @@ def test_undetermined_texts_and_unlabelled_tables(spark, documents, empty):
     assert all((found[k].lang == "und") == (not any(map(str.isalpha, t or ""))) and 0 <= found[k].score <= 1 for k, t in texts.items())
     assert language_id.keep_known_languages(documents).columns == documents.columns
     assert language_id.keep_known_languages(empty).count() == 0
+    lettered = {k for k, t in texts.items() if any(map(str.isalpha, t or ""))}
+    for table in (documents, documents.withColumn("lang", F.lit(None).cast("string"))):
+        assert {r.doc_id for r in language_id.keep_known_languages(table).collect()} == lettered
 
 
 def test_line_counts_match_brute_force(spark, documents):

@@ -164,9 +164,14 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
 
 
 def keep_known_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose language cannot be told, all columns unchanged; learns from the labels in ``docs``."""
-    found = language_of(docs.sparkSession, F.col(text_col), learn_languages(docs, id_col, text_col, label_col))
-    return docs.where(found["lang"] != UNDETERMINED)
+    """``docs`` without the texts that are null or have no letter, all columns unchanged; learns from the labels in ``docs``.
+
+    Without any label there is no language to tell, and every text with a letter stays.
+    """
+    model = learn_languages(docs, id_col, text_col, label_col)
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    return docs.where(language_of(docs.sparkSession, F.col(text_col), model)["lang"] != UNDETERMINED)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
