@@ -85,6 +85,34 @@ def test_documents_of_menus_symbols_and_boilerplate_are_rejected(spark):
     assert found == {"good": True, "menu": False, "symbols": False, "notice": False}
 
 
+def clean_by_line(text: str) -> str:
+    """The line rules, applied to one line after another."""
+    seen, staying = set(), []
+    for line in text.split("\n"):
+        words = re.findall(r"[^\x20\x09-\x0D]+", line)
+        again = bool(words) and line in seen
+        seen.add(line)
+        open_end = len(words) >= 12 and words[-1][-1].isascii() and words[-1][-1] not in ".!?:;\"')]}"
+        symbols, bars = (sum(c in kind for c in line) for kind in ("#*$%&|<>", "|<>"))
+        phrase = any(p.decode() in line.lower() for p in line_rules.BOILERPLATE)
+        if not words or not (again or open_end or phrase or symbols > 0.5 * len(words) or bars > max(1, 0.25 * len(words))):
+            staying.append(line)
+    return "\n".join(staying)
+
+
+def test_cleaned_texts_have_lost_exactly_their_failing_lines(spark, documents, empty):
+    """Pages made up of good and bad lines in any order; two neighbours make a stock phrase only together."""
+    rng = random.Random(3)
+    lines = ["A quiet river runs past the old mill.", "Home | News | About | More", "Größe, 日本語.", "", " ", "### $$$", "All Rights Reserved.", "word " * 12 + "end", "\r"]
+    pages = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(400)] + ["Nobody has to click ", "here or there.", "", None]
+    table = spark.createDataFrame([(p,) for p in pages], "text string").coalesce(1).unionByName(documents.select("text"))
+    found = table.select("text", line_rules.line_quality(spark, F.col("text"))["cleaned"].alias("cleaned")).collect()
+    assert len(found) == len(pages) + documents.count()
+    for text, cleaned in found:
+        assert cleaned == (None if text is None else clean_by_line(text))
+    assert empty.select(line_rules.line_quality(spark, F.col("text"))).count() == 0
+
+
 def test_quality_network_learns_and_covers_whole_texts():
     good = [babble("aa", k, 80).encode() for k in range(60)]
     bad = [babble("aa", k, 80).replace(" ", "### ").encode() for k in range(60)]

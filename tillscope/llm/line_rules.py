@@ -10,9 +10,11 @@ more than ``MAX_LOST`` of its word characters.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def _earlier_equal(keys: np.ndarray) -> np.ndarray:
     return again
 
 
-def measure(texts: Texts) -> dict[str, np.ndarray]:
-    """Counts of each text, and ``lost``: word characters on lines that fail a rule."""
+def measure(texts: Texts) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Counts of each text with ``lost``, its word characters on lines that fail a rule; and starts and ends of those lines."""
     starts, ends, firsts = texts.words()
     n_words = np.diff(firsts)
     letters = (~SPACES[texts.data]) & ((texts.data & 0xC0) != 0x80)
@@ -92,38 +94,67 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     symbols, bars = (sums_between(x[texts.data], starts_l, ends_l) for x in (_SYMBOL, _BAR))
     unpunctuated = (words >= SENTENCE_WORDS) & ~_TERMINAL[last] & (last < 0x80)
     fails = again | unpunctuated | (symbols > MAX_SYMBOLS_PER_WORD * words) | (bars > np.maximum(1, MAX_BARS_PER_WORD * words))
-    phrases = [m.start() for m in _PHRASE.finditer(texts.data.tobytes().translate(_LOWER))]
+    lower = texts.data.tobytes().translate(_LOWER)
+    phrases = [m.start() for first, end in pairwise(texts.offsets.tolist()) for m in _PHRASE.finditer(lower, first, end)]
     if phrases and len(starts_l):
         line = np.searchsorted(starts_l, phrases, "right") - 1
         fails[line[line >= 0]] = True
     out["lost"] = np.bincount(text_of_line, sums_between(letters, starts_l, ends_l) * fails, len(texts)).astype(np.int64)
-    return out
+    return out, starts_l[fails], ends_l[fails]
+
+
+def without_lines(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without the given lines; the lines that stay are joined by single newlines as before."""
+    n = len(texts.data)
+    change = np.zeros(n + 2, np.int8)
+    change[starts] += 1
+    # A line goes with the newline after it, if its text has one there.
+    last = np.isin(ends, texts.offsets)
+    np.add.at(change, ends + ~last, -1)
+    keep = np.cumsum(change[:n], dtype=np.int8) == 0
+    # Where the last line went, the newline before it would be left over.
+    text = np.searchsorted(texts.offsets, ends[last], "left") - 1
+    staying = np.flatnonzero(keep)
+    before = np.searchsorted(staying, texts.offsets[text + 1]) - 1
+    found = before >= np.searchsorted(staying, texts.offsets[text])
+    keep[staying[before[found]]] = False
+    offsets = np.concatenate(([0], np.cumsum(keep, dtype=np.int64)))[texts.offsets]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(texts.data[keep])])
 
 
 def line_quality(spark: SparkSession, text: Column) -> Column:
-    """A struct of ``COUNTS``, ``lost``, ``base_failed`` and ``kept`` for whole texts.
+    """A struct of ``COUNTS``, ``lost``, ``base_failed``, ``kept`` and ``cleaned`` for whole texts.
 
+    ``cleaned`` is the text without its failing lines, also where the document
+    is rejected; null stays null. The counts are those of the whole text.
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than
     ``MAX_REPEATED_PERCENT`` percent of them in windows that repeat. Null and
     empty texts have zero counts and fail.
     """
     ship_package(spark)
     numbers = (*COUNTS, "lost")
-    kind = ", ".join([*(f"{x} bigint" for x in numbers), "base_failed boolean", "kept boolean"])
+    kind = ", ".join([*(f"{x} bigint" for x in numbers), "base_failed boolean", "kept boolean", "cleaned string"])
 
     @F.arrow_udf(f"struct<{kind}>")
     def judge(texts: pa.Array) -> pa.Array:
-        parts = [measure(Texts(texts.slice(a, b - a))) for a, b in chunks(texts)]
+        parts, cleaned = [], []
+        for a, b in chunks(texts):
+            part = texts.slice(a, b - a)
+            flat = Texts(part)
+            counts, *failing = measure(flat)
+            parts.append(counts)
+            cleaned.append(pc.if_else(part.is_valid(), without_lines(flat, *failing).cast(texts.type), None))
         found = {x: np.concatenate([p[x] for p in parts] or [np.zeros(0, np.int64)]).astype(np.int64) for x in numbers}
         failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
         kept = ~failed & (found["lost"] <= MAX_LOST * found["word_chars"])
-        return pa.StructArray.from_arrays([*map(pa.array, found.values()), pa.array(failed), pa.array(kept)], [*numbers, "base_failed", "kept"])
+        columns = [*map(pa.array, found.values()), pa.array(failed), pa.array(kept), pa.concat_arrays([texts.slice(0, 0), *cleaned])]
+        return pa.StructArray.from_arrays(columns, [*numbers, "base_failed", "kept", "cleaned"])
 
     return judge(text)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict of the line rules for every document."""
+    """Every document's text without its failing lines, with counts and verdict of the line rules."""
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", line_quality(spark, F.col("text")).alias("found"))
-    return found.select("doc_id", *[F.col(f"found.{x}").alias(x) for x in (*COUNTS, "base_failed", "kept", "lost")])
+    return found.select("doc_id", *[F.col(f"found.{x}").alias(x) for x in (*COUNTS, "base_failed", "kept", "lost", "cleaned")])
