@@ -102,6 +102,19 @@ def test_repeated_passages_match_brute_force(documents):
     assert {(r[0], bytes(r[1]), *r[2:]) for r in map(tuple, repeated_passages.remove_repeated_passages(documents).collect())} == want
 
 
+def test_a_passage_in_very_many_texts_is_counted_without_gathering_its_rows(documents, monkeypatch):
+    """A window function would need all rows of a key in one task."""
+    plans, stored = [], repeated_passages.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(repeated_passages, "stored", noted)
+    repeated_passages.remove_repeated_passages(documents)
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_empty_tables_and_repeated_rows(empty, with_repeats):
     for operator in (exact_duplicates.exact_duplicates, near_duplicates.link_near_duplicates, repeated_passages.remove_repeated_passages):
         assert operator(empty).count() == 0

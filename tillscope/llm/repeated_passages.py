@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.stored import stored
@@ -145,6 +145,22 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays(columns, ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
+def listed_leaders(leaders: DataFrame) -> DataFrame:
+    """``id, at, state`` of the leaders that did not repeat as a whole, and one of each repeated kind that shares a digit with such.
+
+    Kinds are counted before they are shuffled and digits after that, so a
+    passage that very many texts hold never meets in one task; the join is of
+    two stored tables, whose largest digits Spark can split.
+    """
+    kinds = stored(
+        leaders.groupBy("digit", "whole").agg(F.sum("copies").alias("equal"), F.min("id").alias("id"), F.min_by("at", "id").alias("at")), "suffix-kinds"
+    )
+    digits = kinds.groupBy("digit").agg(F.sum("equal").alias("alike"), F.max(F.col("equal") == 1).alias("any_open"))
+    shared = stored(digits.where(F.col("any_open") & (F.col("alike") > 1)).select("digit", F.lit(True).alias("shared")), "suffix-digits")
+    state = F.when(F.col("equal") > 1, SAMPLE).when(F.col("shared"), OPEN).otherwise(ALONE)
+    return kinds.join(shared, "digit", "left").where((F.col("equal") == 1) | F.col("shared")).select("id", "at", state.alias("state"))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``id``, ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
 
@@ -157,19 +173,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 62))).alias("id"), F.col(text_col).alias("text"))
     leaders = texts.mapInArrow(_leaders, "id bigint, at int, digit bigint, whole bigint, copies bigint")
-    equal = Window.partitionBy("digit", "whole")
-    grouped = leaders.repartition("digit").select(
-        "id", "at", "digit", "copies", F.sum("copies").over(equal).alias("equal"), F.row_number().over(equal.orderBy("id", "at")).alias("place")
-    )
-    same_digit = Window.partitionBy("digit")
-    judged = grouped.select(
-        "id", "at", "equal", "place",
-        F.sum("copies").over(same_digit).alias("alike"),
-        F.max(F.col("equal") == 1).over(same_digit).alias("any_open"),
-    )
-    state = F.when(F.col("equal") > 1, SAMPLE).when(F.col("alike") > 1, OPEN).otherwise(ALONE)
-    listed = judged.where((F.col("equal") == 1) | (F.col("any_open") & (F.col("place") == 1)))
-    states = stored(listed.groupBy("id").agg(F.collect_list(F.col("at").cast("long") * 4 + state).alias("states")), "suffix-groups")
+    states = stored(listed_leaders(leaders).groupBy("id").agg(F.collect_list(F.col("at").cast("long") * 4 + F.col("state")).alias("states")), "suffix-groups")
     with_states = texts.join(states, "id", "left").select("id", "text", F.coalesce("states", F.array().cast("array<bigint>")).alias("states"))
     passages = with_states.mapInArrow(_edge_windows, "passage bigint, id bigint, start int")
     once = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("id"), F.min("start").alias("start")).where("times = 1")
