@@ -78,6 +78,21 @@ def test_linked_sets_always_share_a_signature(percent):
             assert len(a) == len(b) or np.intersect1d(near_duplicates.signatures(a, bands), near_duplicates.signatures(b, bands)).size
 
 
+def test_unrelated_sets_hardly_meet():
+    """Few unrelated sets have a signature in common, and sets that share a passage only are no likely partners."""
+    rng = np.random.default_rng(4)
+    draw = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    bands = near_duplicates.size_bands(80, 1 << 20)
+    signed = [near_duplicates.signatures(draw(150 + k % 150), bands) for k in range(3000)]
+    found, times = np.unique(np.concatenate(signed), return_counts=True)
+    assert (times - 1).sum() < 300 and len(found) > 100 * len(signed)
+    passage = draw(60)
+    sets = [np.concatenate((draw(140 + k % 20), passage)) for k in range(500)]
+    sets.append(sets[7][3:])
+    folds = [near_duplicates.fold(s, near_duplicates.fold_bits(len(s))).tobytes() for s in sets]
+    assert np.flatnonzero(near_duplicates.with_partners(np.array(list(map(len, sets))), folds, 80)).tolist() == [7, 500]
+
+
 def test_dropping_near_duplicates_keeps_the_smallest_id(with_repeats, documents):
     left = near_duplicates.drop_near_duplicates(documents)
     want = {k for k, _, group in brute_groups(texts_of(documents), 5, 80) if k == group}
