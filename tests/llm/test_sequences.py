@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillscope.llm import chat, mixing, packing
+from tillscope.llm.tokens import word_tokens
 
 
 def fill(sizes: dict, weights: dict, repeats: float) -> dict:
@@ -37,6 +38,17 @@ def test_targets_share_what_full_sources_cannot_take(spark):
         assert all(abs(found[s] - want[s]) <= 1e-6 * max(1, want[s]) for s in sizes)
 
 
+def test_targets_of_sources_that_fill_up_together(spark):
+    """Equal sources, sizes in proportion to the weights, and one full source after another."""
+    cases = [([30] * 4, (5, 2, 1)), ([50, 20], (5, 2, 1)), ([50, 20, 10, 50], (5, 2, 1)), ([5, 2, 1, 1000], (5, 2, 1)), ([0, 0], (1,)), ([7], (5,))]
+    for sizes, weights in cases:
+        named = {f"s{k}": n for k, n in enumerate(sizes)}
+        found = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(list(named.items()), "source string, source_size bigint"), weights).collect()}
+        want = fill(named, {s: weights[k % len(weights)] for k, s in enumerate(named)}, mixing.MAX_REPEATS)
+        assert all(abs(found[s] - want[s]) <= 1e-6 * max(1, want[s]) for s in named), (sizes, found, want)
+        assert min(found.values()) >= 0 and abs(sum(found.values()) - sum(sizes)) < 1e-6 * max(1, sum(sizes))
+
+
 def test_the_mix_comes_near_its_targets_and_repeats_itself(spark):
     rows = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', CAST(1 + id % 50 AS int)) AS text", "IF(id < 3000, 'big', concat('s', id % 5)) AS source")
     found = mixing.mix_sources(rows)
@@ -88,12 +100,31 @@ def test_sequences_need_little_padding(documents, tokenizer):
     assert all(r.n & (r.n - 1) == 0 for r in lengths)
 
 
+def test_short_texts_need_little_padding(spark, tokenizer):
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "'a b c d' AS text").repartition(4)
+    lengths = packing.pack_examples(texts, tokenizer).groupBy("sequence_id").agg(F.sum(F.length("ids") / 4).cast("long").alias("n")).collect()
+    used = sum(r.n for r in lengths)
+    padded = sum(r.n if r.n & (r.n - 1) == 0 else packing.Limits().tokens for r in lengths)
+    assert used == 100_000 and padded < 1.01 * used
+
+
+def test_words_have_the_ids_that_the_tokenizer_gives_them_in_running_text(tokenizer):
+    """Every letter before a full stop, and random words of all scripts."""
+    tool, words = Tokenizer.from_file(tokenizer), word_tokens(tokenizer)
+    letters = [chr(c) for c in range(0x30000) if chr(c).isalpha()]
+    rng = np.random.default_rng(6)
+    texts = [f"ab{c}. {c}, {c}B" for c in letters[::3] + ["\u0130", "\u0958"]]
+    texts += ["".join(chr(c) for c in rng.integers(33, 0x3000, 6)) + rng.choice([".", ",", "", "!"]) for _ in range(5000)]
+    want = tool.encode_batch_fast(texts, add_special_tokens=False)
+    assert all(np.frombuffer(words.encode(t), "<u4").tolist() == w.ids for t, w in zip(texts, want))
+
+
 def test_the_pipeline_ends_in_the_token_ids_of_every_copy_it_kept(spark, documents, tokenizer, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     *before, (_, pack) = corpus_pipeline.STAGES
     kept = documents
     for _, stage in before:
-        kept = stage(spark, kept, str(tmp_path)).localCheckpoint()
+        kept = stage(spark, kept, str(tmp_path)).checkpoint()
     tool = Tokenizer.from_file(tokenizer)
     want = Counter((r.doc_id, (*tool.encode(r.text, add_special_tokens=False).ids, 1)) for r in kept.collect())
     assert max(want.values()) > 1

@@ -61,6 +61,9 @@ def test_undetermined_texts_and_unlabelled_tables(spark, documents, empty):
     assert language_id.keep_known_languages(documents).columns == documents.columns
     assert language_id.keep_known_languages(empty).count() == 0
     lettered = {k for k, t in texts.items() if any(map(str.isalpha, t or ""))}
+    labels = {r.doc_id: r.lang for r in documents.collect()}
+    named = {r.doc_id: r.lang for r in language_id.keep_known_languages(documents).collect()}
+    assert named == {k: labels[k] or found[k].lang for k in lettered}
     for table in (documents, documents.withColumn("lang", F.lit(None).cast("string"))):
         assert {r.doc_id for r in language_id.keep_known_languages(table).collect()} == lettered
 
@@ -143,3 +146,30 @@ def test_secrets_owned_by_one_and_copied_by_many(spark, empty):
         1: ([("owned", 4, 24), ("assign", 29, 54)], 2, 0), 2: ([("access", 28, 48)], 1, 1), 3: ([], 0, 1), 4: ([], 0, 1), 5: ([], 0, 0), 6: ([], 0, 0),
     }
     assert secrets.find_secrets(empty).count() == 0
+
+
+def test_a_value_in_many_repositories_is_an_example_whoever_owns_it(spark):
+    """All credentials here are made up."""
+    mine, example = "Zx9kQ2mVt7LpR4sWb8Yc", "Ab3dEf6hIj9kLm2nOp5q"
+    rows = [(k, f"{example} {mine}" if k < 2 else example, None if k % 2 else "a") for k in range(secrets.WIDE_REPOSITORIES)]
+    found = {r.id: r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert [(found[k].n_owned, found[k].n_copied, found[k].most_repositories, found[k].most_owners) for k in (0, 2)] == [(1, 1, 20, 1), (0, 1, 20, 1)]
+
+
+def test_pattern_spans_match_brute_force():
+    """Random strings of the patterns' own parts."""
+    rng = random.Random(9)
+    parts = ["password", "Api_Key", "token", "apikey", "=", ":", " ", '"', "'", "\n", "AKIA", "Q7" * 7, "0123456789abcdef", "ff", "x" * 12, "+/", ".", "é"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        want = []
+        for kind, pattern, group, least in (
+            (0, r"""(?i:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?(?P<v>[A-Za-z0-9+/_.=-]+)""", "v", 12), (1, r"(?P<v>AKIA[A-Z0-9]+)", "v", 18), (2, r"(?P<v>[0-9a-f]+)", "v", 16),
+        ):
+            at = 0
+            while at < len(text):
+                match = re.compile(pattern).match(text, at)
+                if match and len(match[group]) >= least:
+                    want.append((match.start(), kind, match.end()))
+                at = match.end() if match else at + 1
+        assert [span[:3] for span in secrets.pattern_spans(text)] == sorted(want)

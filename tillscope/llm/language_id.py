@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm.text_arrays import Texts, chunks, release_memory
+from tillscope.llm.text_arrays import Texts, chunks, passage, release_memory
 from tillscope.session import ship_package
 from tillscope.sources.tables import read_table
 
@@ -27,7 +27,7 @@ from tillscope.sources.tables import read_table
 ORDER = 3
 #: The most frequent bytes have a symbol each; all others share one, which costs every language the same.
 SYMBOLS = 64
-#: Bound of the training sample: so many texts of each language are expected, and so many characters of each text are read.
+#: Bound of the training sample: so many texts of each language are expected, and so many characters in a row of each text.
 TRAINING_TEXTS = 500
 TRAINING_CHARS = 20_000
 #: Result for texts that are null or have no letter.
@@ -130,7 +130,8 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """Train on a bounded sample of the labelled rows; rows without text or label are left out.
 
     Rows are drawn by a hash of their id, with a rate that makes
-    ``TRAINING_TEXTS`` rows of each language likely (all, if it has fewer).
+    ``TRAINING_TEXTS`` rows of each language likely (all, if it has fewer); of a
+    longer text, ``TRAINING_CHARS`` characters from a place that the hash picks.
     """
     usable = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {row[0]: row[1] for row in usable.groupBy(label_col).agg(F.count(F.lit(1))).collect()}
@@ -138,7 +139,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         return train({})
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rates = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, TRAINING_TEXTS / n))])
-    rows = usable.where(draw < rates[F.col(label_col)]).select(F.col(label_col), F.substring(F.col(text_col), 1, TRAINING_CHARS)).collect()
+    rows = usable.where(draw < rates[F.col(label_col)]).select(F.col(label_col), passage(F.col(text_col), F.col(id_col), TRAINING_CHARS)).collect()
     samples: dict[str, list[str]] = {}
     for language, text in sorted(tuple(row) for row in rows):
         samples.setdefault(language, []).append(text)
@@ -164,14 +165,18 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
 
 
 def keep_known_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
-    """``docs`` without the texts that are null or have no letter, all columns unchanged; learns from the labels in ``docs``.
+    """``docs`` without the texts that are null or have no letter, and with the language found where ``label_col`` is null.
 
+    Learns from the labels in ``docs``; all other columns stay as they are.
     Without any label there is no language to tell, and every text with a letter stays.
     """
     model = learn_languages(docs, id_col, text_col, label_col)
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    return docs.where(language_of(docs.sparkSession, F.col(text_col), model)["lang"] != UNDETERMINED)
+    # An array of one row or none, so that each text is scored once for both uses.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.array(language_of(docs.sparkSession, F.col(text_col), model)["lang"]).alias("found"))
+    kept = rows.select("row", F.explode(F.array_remove("found", UNDETERMINED)).alias("found"))
+    return kept.select(*[F.coalesce(f"row.{c}", "found").alias(c) if c == label_col else f"row.{c}" for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

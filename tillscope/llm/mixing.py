@@ -41,9 +41,9 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, max_re
     onwards = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0.0))) / F.sum("weight").over(onwards)
-    levels = weighed.select("*", limit.alias("limit"), level.alias("level"))
+    levels = weighed.select("*", limit.alias("limit"), level.alias("level"), F.row_number().over(filling).alias("turn"))
     # The first source that stays below its limit sets the level for itself and all after it.
-    first_open = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)
+    first_open = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct("turn", "level"))).over(everything)
     return levels.select(
         "source", "source_size", F.least("limit", F.coalesce(first_open["level"] * F.col("weight"), F.col("limit"))).alias("target")
     )

@@ -143,9 +143,9 @@ def pack_examples(
     ``sequence_id`` and ``offset`` within the sequence.
 
     Each task packs its own rows in pools of one bounded chunk of text and
-    carries what remains over; nothing is shuffled. Sequences are full, or
-    stopped by another limit, except for one in each task, which is cut to
-    powers of two. ``tokenizer`` is a file that every executor can read.
+    carries what remains over; nothing is shuffled. Sequences are full, but for
+    those that another limit stops and the last one of each task, which are cut
+    to powers of two. ``tokenizer`` is a file that every executor can read.
     """
     ship_package(examples.sparkSession)
     id_type = examples.schema[id_col].dataType
@@ -162,10 +162,10 @@ def pack_examples(
         open_: list[Piece] = []
         kind = None
 
-        def laid_out(sequences: Iterator[list[Piece]]) -> pa.RecordBatch:
+        def laid_out(packed: Iterator[list[Piece]]) -> pa.RecordBatch:
             nonlocal number
             rows = []
-            for sequence in sequences:
+            for sequence in (s for pieces in packed for s in powers_of_two(pieces, limits.tokens)):
                 offset = 0
                 for p in sequence:
                     rows.append((p.id, p.start, p.ids, p.total, number, offset))
@@ -192,7 +192,7 @@ def pack_examples(
                     break
             yield laid_out(iter(sequences))
         if open_:
-            yield laid_out(s for packed in pack(open_, limits, last=True) for s in powers_of_two(packed, limits.tokens))
+            yield laid_out(pack(open_, limits, last=True))
 
     return rows.mapInArrow(run, schema)
 

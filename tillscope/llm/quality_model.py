@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm.text_arrays import Texts, chunks
+from tillscope.llm.text_arrays import Texts, chunks, passage
 from tillscope.session import ship_package
 from tillscope.sources.tables import read_table
 
@@ -24,6 +24,8 @@ CHUNK, STEP = 384, 320
 #: Bound of the training sample: texts of each label, and chunks of each text.
 TRAINING_TEXTS = 600
 TRAINING_CHUNKS = 4
+#: Characters in a row that are read of a text to train on; the chunks come from there.
+TRAINING_CHARS = 50 * CHUNK
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 _BLOCK = 1 << 15
 
@@ -128,14 +130,15 @@ def learn_quality(labelled: DataFrame, documents: DataFrame, id_col: str = "doc_
     """Train on a bounded sample of ``labelled`` (ids with label 0 or 1) and the texts that ``documents`` has for them.
 
     About ``TRAINING_TEXTS`` rows of each label are drawn by a hash of their
-    id. Without any, every text scores 0.5.
+    id, and of a longer text ``TRAINING_CHARS`` characters from a place that the
+    hash picks. Without any, every text scores 0.5.
     """
     usable = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     counts = {row[0]: row[1] for row in usable.groupBy("label").agg(F.count(F.lit(1))).collect()}
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rate = F.when(F.col("label") == 1, TRAINING_TEXTS / max(1, counts.get(1, 0))).otherwise(TRAINING_TEXTS / max(1, counts.get(0, 0)))
     sample = F.broadcast(usable.where(draw < rate))
-    texts = documents.select(F.col(id_col).alias("id"), F.substring(F.coalesce(text_col, F.lit("")), 1, 50 * CHUNK).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), passage(F.coalesce(text_col, F.lit("")), F.col(id_col), TRAINING_CHARS).alias("text"))
     rows = sorted(tuple(row) for row in texts.join(sample, "id").select("id", "text", "label").collect())
     return train([text.encode() for _, text, _ in rows], [label for _, _, label in rows])
 

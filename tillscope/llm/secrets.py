@@ -2,8 +2,8 @@
 
 Patterns find assignments, access keys and long hexadecimal strings. Any other
 long mix of letters and digits is only a candidate: over the whole corpus,
-candidates are counted by distinct repositories and owners, and one that few
-owners have is reported too, while one that many share is an example value.
+candidates are counted by distinct repositories and owners, and one that few of
+both have is reported too, while one that many share is an example value.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ MIN_LENGTH = {"assign": 12, "access": 18, "hex": 16}
 #: Other candidates: so many characters of this kind, with letters of both cases or letters and digits, and varied.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 MIN_ENTROPY = 3.5
-#: A value found with this many distinct owners is a widely copied example.
+#: A value found with this many distinct owners, or in this many repositories whoever owns them, is a widely copied example.
 WIDE_OWNERS = 3
+WIDE_REPOSITORIES = 20
 _LONG = np.zeros(256, bool)
 _LONG[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", np.uint8)] = True
 
@@ -97,11 +98,12 @@ def _listed(spans: Column) -> Column:
 
 
 def find_secrets(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
-    """Per row of ``texts``: ``id``, ``spans`` (start, kind, end, value hash) and ``n_owned``, ``n_copied``.
+    """Per row of ``texts``: ``id``, ``spans`` (start, kind, end, value hash), ``n_owned`` and ``n_copied``,
+    ``most_repositories`` and ``most_owners`` (of its copied values; 0 without any).
 
     ``kind`` is an index into ``KINDS``. ``n_owned`` counts spans whose value
-    fewer than ``WIDE_OWNERS`` owners have, in the whole table; ``n_copied`` the
-    others. Candidates beyond the patterns are in ``spans`` only if owned.
+    fewer than ``WIDE_OWNERS`` owners and ``WIDE_REPOSITORIES`` repositories have,
+    in the whole table; ``n_copied`` the others. Candidates beyond the patterns are in ``spans`` only if owned.
     Null texts have no spans; a null owner or repository counts as none.
     """
     found = stored(
@@ -113,17 +115,18 @@ def find_secrets(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     values = found.select("id", "repository", "owner", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
     ownership = values.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    copied = stored(ownership.where(F.col("owners") >= WIDE_OWNERS), "copied-values")
+    copied = stored(ownership.where((F.col("owners") >= WIDE_OWNERS) | (F.col("repositories") >= WIDE_REPOSITORIES)), "copied-values")
     # Both sides are plain tables, so adaptive execution can split a value that very many texts hold.
-    by_text = values.join(copied, "value").groupBy("id").agg(F.collect_set("value").alias("copied"), F.max("repositories").alias("most_repositories"))
+    counted = ("repositories", "owners")
+    by_text = values.join(copied, "value").groupBy("id").agg(F.collect_set("value").alias("copied"), *[F.max(c).alias(f"most_{c}") for c in counted])
     is_copied = lambda s: F.coalesce(F.array_contains("copied", s["value"]), F.lit(False))
-    joined = found.alias("f").join(by_text.alias("c"), F.col("f.id").eqNullSafe(F.col("c.id")), "left").select("f.id", "spans", "copied", "most_repositories")
+    joined = found.alias("f").join(by_text.alias("c"), F.col("f.id").eqNullSafe(F.col("c.id")), "left").select("f.id", "spans", "copied", *[f"most_{c}" for c in counted])
     return joined.select(
         "id",
         F.filter("spans", lambda s: (s["kind"] < 3) | ~is_copied(s)).alias("spans"),
         F.size(F.filter("spans", lambda s: ~is_copied(s))).cast("long").alias("n_owned"),
         F.size(F.filter("spans", is_copied)).cast("long").alias("n_copied"),
-        F.coalesce("most_repositories", F.lit(0)).alias("most_repositories"),
+        *[F.coalesce(f"most_{c}", F.lit(0)).alias(f"most_{c}") for c in counted],
     )
 
 
@@ -138,4 +141,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         _listed(F.col("spans")).alias("spans"),
         "n_owned",
         "n_copied",
+        "most_repositories",
+        "most_owners",
     )

@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 U64 = np.uint64
 #: Text handled at a time; bounds a task's memory however many rows a batch has. A longer text is handled alone.
@@ -133,6 +135,12 @@ def window_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.
     return mix(total), at
 
 
+def passage(text: Column, key: Column, chars: int) -> Column:
+    """``chars`` characters in a row of a text (all, if it has fewer), from a place that a hash of ``key`` picks."""
+    places = F.greatest(F.length(text) - chars + 1, F.lit(1))
+    return F.substring(text, (F.pmod(F.xxhash64(key, F.lit("place")), places) + 1).cast("int"), F.lit(chars))
+
+
 def release_memory() -> None:
     """Give freed memory back to the system; a Python worker otherwise holds the peak of every stage it served."""
     pa.default_memory_pool().release_unused()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+import unicodedata
 from array import array
 
 #: Words remembered by a Python worker since it last put its memory aside; those put aside before are forgotten then.
@@ -12,6 +13,11 @@ _PLAIN_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether the word still ends in a letter once tokenizers have normalised it; some letters come apart into letter and mark."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word[-1]).lower()[-1].isalpha())
+
+
 class WordTokens(dict):
     """Little-endian 32-bit token ids by word, for tokenizers that never join text across white space.
 
@@ -30,7 +36,7 @@ class WordTokens(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self.aside.get(word)
-        if ids is None and self.plain and word[-1:] in (".", ",") and word[:-1].isalpha():
+        if ids is None and self.plain and word[-1:] in (".", ",") and _ends_in_letter(word[:-1]):
             ids = self[word[:-1]] + self[word[-1]]
         elif ids is None and self.plain and word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
