@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tillscope.llm import exact_duplicates, near_duplicates, repeated_passages
+from tillscope.llm.stored import rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -136,3 +137,10 @@ def test_empty_tables_and_repeated_rows(empty, with_repeats):
         assert operator(with_repeats).count() >= with_repeats.count()
     for drop in (exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
         assert drop(empty).count() == 0
+
+
+def test_a_filter_of_fixed_size_keeps_all_wanted_rows(spark):
+    rows, wanted = spark.range(200_000), spark.range(5, 200_000, 1000).withColumnRenamed("id", "key")
+    kept = {r.id for r in rows_of(rows.withColumnRenamed("id", "key"), "key", wanted).withColumnRenamed("key", "id").collect()}
+    assert kept >= set(range(5, 200_000, 1000)) and len(kept) < 300
+    assert rows_of(rows, "id", rows.where("false")).count() == 0

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm.stored import stored
+from tillscope.llm.stored import rows_of, stored
 from tillscope.llm.text_arrays import U64, Texts, columns_of, mix, window_hashes
 from tillscope.operators.components import connected_components
 from tillscope.session import ship_package
@@ -104,7 +104,7 @@ def fold(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 def fold_bits(size: int) -> int:
     """Bits of the fold that is kept of a set of ``size`` shingles."""
-    return 1 << int(max(64, 2 * size) - 1).bit_length()
+    return 1 << int(max(64, size * 5 // 4) - 1).bit_length()
 
 
 def with_partners(sizes: np.ndarray, folds: list[bytes], percent: int = PERCENT) -> np.ndarray:
@@ -205,7 +205,8 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     cells = cells.select("centre", "id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     folds = measured.select("id", "n_shingles", "fold")
     likely = folds.join(cells, "id").groupBy("centre", "a", "b").applyInArrow(screen, "centre bigint, a bigint, b bigint, id bigint")
-    links = texts.join(stored(likely, "likely-partners"), "id").groupBy("centre", "a", "b").applyInArrow(compare, "src bigint, dst bigint")
+    likely = stored(likely, "likely-partners")
+    links = rows_of(texts, "id", likely).join(likely, "id").groupBy("centre", "a", "b").applyInArrow(compare, "src bigint, dst bigint")
 
     of = lambda name: firsts.select(F.col("id").alias(name), F.col("first_id").alias(f"{name}_first"))
     edges = links.distinct().join(of("src"), "src").join(of("dst"), "dst").select("src_first", "dst_first")

@@ -11,6 +11,7 @@ they lie, in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -145,6 +146,10 @@ def release_memory() -> None:
     """Give freed memory back to the system; a Python worker otherwise holds the peak of every stage it served."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    # Arrays of NumPy lie in the C library's heap, which glibc can hand back too.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def columns_of(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
