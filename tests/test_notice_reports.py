@@ -191,10 +191,7 @@ def test_pair_naming_an_unknown_notice_fails(spark, corpus):
         N.attach(pairs, N.notice_features(spark, corpus.path), ["shingles_5"]).collect()
 
 
-FEW_PAIRS = pytest.mark.xfail(reason="with 49 labelled pairs, a third wrong call already exceeds the margin")
-
-
-@pytest.mark.parametrize("name", ["odd", pytest.param("sf0.01", marks=FEW_PAIRS)])
+@pytest.mark.parametrize("name", ["odd", "sf0.01", "sf0.001"])
 def test_classifier_keeps_up_with_the_best_threshold(spark, name):
     path = os.path.join(data_root(), name)
     best = max(r.accuracy for r in N.threshold_sweep(spark, path).collect())

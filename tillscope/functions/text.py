@@ -22,13 +22,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 # Reference-number prefixes masked as REFNUM (followed by '-' or '/').
 REFERENCE_PREFIXES = ("NPAS", "SPC", "PWD", "MC", "TN", "REF")
 
-# Case-insensitive rewrites applied in this order; each match becomes its
-# marker. Markers are erased later with every other character outside a-z0-9,
-# but meanwhile they keep the words on either side apart.
-MASKS = (
-    (r"\b(" + "|".join(REFERENCE_PREFIXES) + r")[-/][A-Z0-9/-]+\b", " REFNUM "),
+# Rewrites applied in this order, each over the whole text before the next; each
+# match becomes its marker. Markers are erased later with every other character
+# outside a-z0-9, but meanwhile they keep the words on either side apart.
+CODE_AND_MONEY_MASKS = (
+    *[(rf"\b{prefix}[-/][A-Z0-9/-]+\b", " REFNUM ") for prefix in REFERENCE_PREFIXES],
     (r"(rs\.?|inr|rupees?)\s*[\d,]+(?:\.\d+)?\s*(?:/-)?", " MONEY "),
     (r"\b\d+(?:\.\d+)?\s*(?:cr|crore|crores|lakh|lakhs)\b", " MONEY "),
+)
+DATE_MASKS = (
     (r"\b\d{1,2}[-/.]\d{1,2}[-/.]\d{2,4}\b", " DATE "),
     (r"\b\d{4}[-/.]\d{1,2}[-/.]\d{1,2}\b", " DATE "),
     (r"\b\d{1,2}\s+[a-z]{3,9}\s+\d{2,4}\b", " DATE "),
@@ -40,7 +42,8 @@ BOILERPLATE = ("national procurement aggregation service", "state procurement ce
 
 SHINGLE_SIZES = (3, 5)
 
-_MASKS = [(re.compile(p, re.IGNORECASE), m) for p, m in MASKS]
+# Dates are matched in lower case only, so that no marker passes for a month.
+_MASKS = [(re.compile(p, re.IGNORECASE), m) for p, m in CODE_AND_MONEY_MASKS] + [(re.compile(p), m) for p, m in DATE_MASKS]
 _BOILERPLATE = [re.compile(re.escape(p), re.IGNORECASE) for p in BOILERPLATE]
 _NOT_WORD = re.compile(r"[^a-z0-9\s]")
 _SPACES = re.compile(r"\s+")

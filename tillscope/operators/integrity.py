@@ -28,21 +28,21 @@ def _slice_sums(cols: Sequence[str]) -> list[Column]:
     return [F.sum(s).cast("decimal(38,0)").alias(f"s{i}") for i, s in enumerate(slices)]
 
 
-def checksum_aggregates(cols: Sequence[str]) -> list[Column]:
-    """Aggregates behind the checksum: row count and four summed 64-bit digest slices.
+def partial_digests(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``keys``: the row count and four sums of 64-bit slices of the rows' digests over ``cols``.
 
-    Usable with ``DataFrame.observe`` to fingerprint rows while another action
-    (such as a write) runs; ``checksum_from`` turns the values into the digest.
+    Digests of several groups, tables or runs add up, so a checksum of all
+    rows needs only those of the groups that changed.
     """
-    return [F.count(F.lit(1)).alias("row_count"), *_slice_sums(cols)]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), *_slice_sums(cols))
 
 
-def checksum_from(row_count: int, sums: Sequence[object]) -> str:
-    """The checksum string for a row count and the four slice sums (None counts as 0)."""
-    import hashlib
-
-    text = ":".join([str(row_count), *[str(0 if s is None else int(s)) for s in sums]])
-    return hashlib.sha256(text.encode()).hexdigest()
+def merged_checksum(digests: DataFrame) -> DataFrame:
+    """``row_count`` and ``checksum`` of all rows that ``partial_digests`` summed up."""
+    slices = [f"s{i}" for i in range(4)]
+    sums = digests.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), *[F.coalesce(F.sum(s), F.lit(0)).cast("decimal(38,0)").alias(s) for s in slices])
+    joined = F.concat_ws(":", F.col("row_count").cast("string"), *[F.col(s).cast("string") for s in slices])
+    return sums.select("row_count", F.sha2(joined, 256).alias("checksum"))
 
 
 def dataset_checksum(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -53,6 +53,4 @@ def dataset_checksum(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     order, partitioning and file layout do not matter) and the sums are hashed
     once more. Decimal columns have a fixed scale, so equal values encode equally.
     """
-    sums = df.agg(*checksum_aggregates(cols))
-    joined = F.concat_ws(":", F.col("row_count").cast("string"), *[F.coalesce(F.col(f"s{i}").cast("string"), F.lit("0")) for i in range(4)])
-    return sums.select("row_count", F.sha2(joined, 256).alias("checksum"))
+    return merged_checksum(partial_digests(df, cols))

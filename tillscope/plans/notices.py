@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -793,56 +794,55 @@ def common_shingles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 FOLDS = 5
 
 
-def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled pair rows with similarity features of both notices and a fold number.
+def rare_word_overlap(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """``pairs`` (``notice_id_a, notice_id_b``) with ``overlap``: what share of its rarer words one notice has in common with the other.
 
-    The fold hashes the unordered pair, so a pair, its repeats and its reversal
-    always fall in the same fold.
+    Every word weighs ln(notices / notices with the word), so boilerplate
+    hardly counts; the share is taken of the notice with less weight, so text cut
+    from or added to a copy does not lower it. 0 for notices under three words.
     """
-    feats = pair_feature_table(spark, data_dir, keep=("portal_id",))
-    rows = attach(labelled_pairs(spark, data_dir), feats, ["shingles_3", "shingles_5", "n_words", "portal_id"])
-
-    def containment(a: str, b: str) -> Column:
-        small = F.least(F.size(a), F.size(b))
-        return F.when(small == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(a, b)) / small)
-
-    lo = F.least("notice_id_a", "notice_id_b")
-    hi = F.greatest("notice_id_a", "notice_id_b")
-    return rows.select(
-        "notice_id_a", "notice_id_b", "label",
-        jaccard(F.col("shingles_3_a"), F.col("shingles_3_b")).alias("j3"),
-        jaccard(F.col("shingles_5_a"), F.col("shingles_5_b")).alias("j5"),
-        containment("shingles_3_a", "shingles_3_b").alias("c3"),
-        containment("shingles_5_a", "shingles_5_b").alias("c5"),
-        F.abs(F.log1p("n_words_a") - F.log1p("n_words_b")).alias("len_gap"),
-        (F.col("portal_id_a") == F.col("portal_id_b")).cast("double").alias("same_portal"),
-        (F.col("label") == "same").cast("double").alias("y"),
-        F.pmod(F.xxhash64(lo, hi), F.lit(FOLDS)).alias("fold"),
-    )
+    words = features.select("notice_id", F.array_distinct(F.split(F.array_join("shingles_3", " "), " ")).alias("words")).where(F.col("words")[0] != "")
+    total = features.count()
+    weights = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.log(F.lit(float(total)) / F.count(F.lit(1))).alias("weight"))
+    known = features.select("notice_id").join(words, "notice_id", "left").withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
+    both = attach(pairs, known, ["words"])
+    said = lambda side, words: both.select("notice_id_a", "notice_id_b", F.lit(side).alias("side"), F.explode(words).alias("word"))
+    by_word = said(1, "words_a").unionByName(said(2, "words_b")).join(weights, "word").groupBy("notice_id_a", "notice_id_b", "word").agg(
+        F.first("weight").alias("weight"), F.sum("side").alias("sides")
+    )
+    of = lambda *sides: F.sum(F.when(F.col("sides").isin(*sides), F.col("weight")).otherwise(0.0))
+    found = by_word.groupBy("notice_id_a", "notice_id_b").agg(F.coalesce(F.try_divide(of(3), F.least(of(1, 3), of(2, 3))), F.lit(0.0)).alias("overlap"))
+    return pairs.join(found, ["notice_id_a", "notice_id_b"], "left").withColumn("overlap", F.coalesce("overlap", F.lit(0.0)))
+
+
+def fit_logistic(x: np.ndarray, rows: np.ndarray, positive: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
+    """Slope and offset of the logistic curve for counts of rows, and of positive ones, at each ``x``."""
+    design = np.stack((x, np.ones_like(x)), 1)
+    beta = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
+        slope = design.T @ (positive - rows * p) - ridge * beta
+        curve = (design * (rows * p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
+        step = np.linalg.solve(curve, slope)
+        beta += step * min(1.0, 5 / max(1e-12, np.abs(step).max()))
+    return float(beta[0]), float(beta[1])
 
 
 def learned_pair_classifier(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
-    """Held-out same/different predictions from a logistic regression on similarity features.
+    """Held-out same/different predictions, learned from how much of their rarer wording two notices share.
 
-    Each row is scored by the model trained on the other ``folds - 1`` folds.
+    Each row is scored by a curve fitted to the other ``folds - 1`` folds. The
+    fold hashes the unordered pair, so a pair, its repeats and its reversal
+    always fall in the same one. Only counts by fold and hundredth of overlap reach the driver.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    cols = ["j3", "j5", "c3", "c5", "len_gap", "same_portal"]
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(pair_features(spark, data_dir)).checkpoint()
-    scored = None
-    for f in range(folds):
-        train = data.where(F.col("fold") != f)
-        test = data.where(F.col("fold") == f)
-        if train.select("y").distinct().count() < 2:
-            # One class only: predict its share.
-            rate = train.agg(F.avg("y")).first()[0] or 0.0
-            part = test.withColumn("p_same", F.lit(float(rate)))
-        else:
-            model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100).fit(train)
-            part = model.transform(test).withColumn("p_same", vector_to_array("probability")[1])
-        part = part.select("notice_id_a", "notice_id_b", "label", "p_same")
-        scored = part if scored is None else scored.unionByName(part)
+    lo, hi = F.least("notice_id_a", "notice_id_b"), F.greatest("notice_id_a", "notice_id_b")
+    labelled = labelled_pairs(spark, data_dir).withColumns({"lo": lo, "hi": hi})
+    pairs = labelled.select(F.col("lo").alias("notice_id_a"), F.col("hi").alias("notice_id_b")).distinct()
+    overlap = rare_word_overlap(pairs, notice_features(spark, data_dir)).select(F.col("notice_id_a").alias("lo"), F.col("notice_id_b").alias("hi"), "overlap")
+    data = labelled.join(overlap, ["lo", "hi"]).withColumn("fold", F.pmod(F.xxhash64("lo", "hi"), F.lit(folds)).cast("int")).checkpoint()
+    counts = data.groupBy("fold", F.round("overlap", 2).alias("x")).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == "same").alias("same"))
+    fold, *columns = (np.array(c, float) for c in zip(*counts.collect())) if data.limit(1).count() else [np.zeros(0)] * 4
+    curves = [fit_logistic(*(c[fold != k] for c in columns)) for k in range(folds)]
+    slope, offset = (F.get(F.array(*[F.lit(curve[k]) for curve in curves]), F.col("fold")) for k in range(2))
+    scored = data.select("notice_id_a", "notice_id_b", "label", (1 / (1 + F.exp(-(slope * F.col("overlap") + offset)))).alias("p_same"))
     return scored.withColumn("predicted", F.when(F.col("p_same") >= 0.5, F.lit("same")).otherwise(F.lit("different")))

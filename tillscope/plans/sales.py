@@ -10,10 +10,12 @@ take DataFrames so they compose and can be tested on small inputs.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,15 +27,15 @@ from tillscope.functions.sales import (
     weekday_name,
 )
 from tillscope.operators.dedup import LINE_KEY, keep_first
-from tillscope.operators.integrity import checksum_aggregates, checksum_from
-from tillscope.operators.integrity import dataset_checksum as _checksum
 from tillscope.operators.integrity import key_uniqueness as _key_uniqueness
+from tillscope.operators.integrity import merged_checksum, partial_digests
 from tillscope.operators.temporal import temporal_join
-from tillscope.session import new_work_dir, shared_root
+from tillscope.session import new_work_dir
 from tillscope.sources.export_files import parse_export_folder
 from tillscope.sources.exports import name_parts, parse_exports
 from tillscope.sources.reports import write_report
-from tillscope.sources.tables import marker_exists, read_table, table_fingerprint, write_marker
+from tillscope.sources.tables import read_table, table_fingerprint
+from tillscope.sources.versions import Version, latest, publish, publish_tables, read_published, tables_root, versions
 
 CURATED_SCHEMA = T.StructType(
     [
@@ -83,34 +85,41 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_exports(read_table(spark, data_dir, "till_exports"))
 
 
-def curated_path(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the curated table built from this export table, below the shared folder."""
-    return f"{shared_root(spark)}/curated_sales/{table_fingerprint(spark, data_dir, 'till_exports')}"
+#: Raised when the stored form of the curated table changes, so that no table of another form is read.
+CURATED_LAYOUT = 1
+
 
+def published_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the versions of a table, or group of tables, made from one source folder are published."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{tables_root(spark)}/{name}/{source}"
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """True when an ingest into ``path`` finished."""
-    return marker_exists(spark, f"{path}/_ingested")
+
+def publish_curated(spark: SparkSession, data_dir: str, reports: bool = False) -> str:
+    """Ingest the exports into a new version of the curated table; returns its folder."""
+    source = f"{table_fingerprint(spark, data_dir, 'till_exports')}-{CURATED_LAYOUT}"
+    raw = read_table(spark, data_dir, "till_exports")
+    return publish(spark, published_root(spark, data_dir, "curated_sales"), lambda folder: ingest(raw, folder, reports), source).folder
+
+
+def curated_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the curated table of exactly these export files, published now if no earlier job did."""
+    source = f"{table_fingerprint(spark, data_dir, 'till_exports')}-{CURATED_LAYOUT}"
+    found = latest(spark, published_root(spark, data_dir, "curated_sales"), source)
+    return found.folder if found else publish_curated(spark, data_dir)
 
 
 def curated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated sales lines, read from the materialised ingest of the current exports.
+    """The curated sales lines, read from the published ingest of the current exports.
 
-    Reports over curated lines read the partitioned table that the ingest job
-    wrote for exactly these export files (keyed by their fingerprint), as a
-    warehouse would; when it does not exist yet, the ingest runs first. Any
-    change to the export files changes the key and triggers a new ingest.
-    Assumes one writer per export table at a time.
+    Any change to the export files leads to a new ingest. With
+    ``spark.tillscope.tables.dir`` set, later applications read what this one published.
     """
-    path = curated_path(spark, data_dir)
-    if not _complete(spark, path):
-        ingest(read_table(spark, data_dir, "till_exports"), path)
-    return read_curated(spark, path)
+    return read_curated(spark, curated_path(spark, data_dir))
 
 
 def curated_month(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
     """Curated lines of one calendar month of business date, read from that month's partitions only."""
-    curated_lines(spark, data_dir)
     lines = read_curated(spark, curated_path(spark, data_dir), year=year, month=month)
     return lines.where(in_month(F.col("business_date"), year, month))
 
@@ -161,35 +170,28 @@ def ingest(raw: DataFrame, path: str, reports: bool = False) -> None:
 
     With ``reports`` the run also writes, next to the data (in folders Spark
     skips when reading the table), the per-file audit of lines before, removed
-    and after de-duplication, and the content checksum of the written rows,
-    observed while they are written rather than read back.
+    and after de-duplication, and the content checksum of the written rows with
+    the digests of each store-month that it is made of.
     """
     spark = raw.sparkSession
-    curated = curate(parse_exports(raw))
-    observation = Observation("curated_checksum") if reports else None
-    if observation is not None:
-        curated = curated.observe(observation, *checksum_aggregates(CHECKSUM_COLUMNS))
-    write_curated(curated, path)
-    # Completion marker, written last; hidden from readers of the table.
-    write_marker(spark, f"{path}/_ingested")
-    if observation is not None:
+    write_curated(curate(parse_exports(raw)), path)
+    if reports:
         stored = read_stored(spark, path)
         write_report(audit(raw, stored), f"{path}/_audit")
-        m = observation.get
-        digest = checksum_from(m["row_count"], [m[f"s{i}"] for i in range(4)])
-        summary = spark.createDataFrame([(int(m["row_count"]), digest)], "row_count bigint, checksum string")
-        write_report(summary, f"{path}/_checksum")
+        partial_digests(stored, CHECKSUM_COLUMNS, PARTITION_COLUMNS).write.parquet(f"{path}/_digests")
+        write_report(merged_checksum(spark.read.parquet(f"{path}/_digests")), f"{path}/_checksum")
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Load ``till_exports`` into a partitioned curated table, with audit and checksum, and return it.
 
-    By default the table is the one later reports read (see ``curated_lines``);
-    a rerun rewrites the same store-months with the same rows.
+    By default this publishes a new version of the table that later reports
+    read (see ``curated_lines``). With ``out_path``, the store-months found are
+    rewritten there with the same rows in every run.
     """
-    path = out_path or curated_path(spark, data_dir)
-    ingest(read_table(spark, data_dir, "till_exports"), path, reports=True)
-    return read_curated(spark, path)
+    if out_path:
+        ingest(read_table(spark, data_dir, "till_exports"), out_path, reports=True)
+    return read_curated(spark, out_path or publish_curated(spark, data_dir, reports=True))
 
 
 ARRIVAL_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("arrived_at", T.TimestampType())])
@@ -219,28 +221,24 @@ def audit(raw: DataFrame, kept: DataFrame) -> DataFrame:
     ``kept`` holds one row per curated line with the ``file_name`` of its kept
     copy. Raw counts need no parsing, only the header and empty lines excluded.
     """
-    text = F.regexp_replace(F.col("line_text"), "\r+$", "")
-    raw_counts = (
-        raw.where((F.col("line_number") > 1) & (text != ""))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("raw_rows"))
-    )
+    data = (F.col("line_number") > 1) & (F.regexp_replace(F.col("line_text"), "\r+$", "") != "")
+    raw_counts = raw.groupBy("file_name").agg(F.count_if(data).alias("raw_rows"))
     kept_counts = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept_rows"))
     store, day = name_parts(F.col("file_name"))
     bad = F.raise_error(F.concat(F.lit("invalid export file name "), "file_name"))
-    files = raw.select("file_name").distinct().select(
+    files = raw_counts.select(
         "file_name",
         F.coalesce(store, bad.cast("string")).alias("store_id"),
         F.coalesce(day, bad.cast("date")).alias("business_date"),
+        "raw_rows",
     )
     return (
-        files.join(raw_counts, "file_name", "left")
-        .join(kept_counts, "file_name", "left")
+        files.join(kept_counts, "file_name", "left")
         .select(
             "file_name",
             "store_id",
             "business_date",
-            F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+            F.col("raw_rows").cast("bigint").alias("raw_rows"),
             F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"),
         )
         .withColumn("removed_rows", F.col("raw_rows") - F.col("kept_rows"))
@@ -249,7 +247,6 @@ def audit(raw: DataFrame, kept: DataFrame) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, kept and removed data lines per export file."""
-    curated_lines(spark, data_dir)
     return audit(read_table(spark, data_dir, "till_exports"), read_stored(spark, curated_path(spark, data_dir)))
 
 
@@ -295,9 +292,19 @@ def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts(parsed_exports(spark, data_dir))
 
 
-def dataset_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and order-independent content digest of the curated lines."""
-    return _checksum(curated_lines(spark, data_dir), CHECKSUM_COLUMNS)
+def dataset_checksum(spark: SparkSession, data_dir: str, reruns: int = 3) -> DataFrame:
+    """Row count and order-independent content digest of the curated lines, the same in ``reruns`` full ingests.
+
+    Every ingest starts from the raw exports and publishes its own version; if
+    any two differ, the job fails.
+    """
+    found = {}
+    for _ in range(reruns):
+        path = publish_curated(spark, data_dir, reports=True)
+        found[path] = merged_checksum(spark.read.parquet(f"{path}/_digests"))
+    if len({tuple(df.first()) for df in found.values()}) > 1:
+        raise RuntimeError(f"ingests of the same exports differ: {', '.join(found)}")
+    return found[path]
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,30 +327,19 @@ def dim_product(products: DataFrame) -> DataFrame:
     return products.select(*DIM_PRODUCT_COLUMNS)
 
 
-def build_dimensions(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write dim_store, dim_category and dim_product below ``out_dir``, replacing earlier versions."""
-    tables = {
+def dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """dim_store and dim_category as they are, and dim_product with all versions."""
+    return {
         "dim_store": read_table(spark, data_dir, "stores"),
         "dim_category": read_table(spark, data_dir, "product_categories"),
         "dim_product": dim_product(read_table(spark, data_dir, "products")),
     }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
-
-
-def star_schema_dir(spark: SparkSession, data_dir: str) -> str:
-    """Published star-schema tables of one source folder; a rebuild replaces them in place."""
-    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/star_schema/{source}"
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three dimensions (replacing earlier versions) and return dim_product read back."""
-    paths = build_dimensions(spark, data_dir, star_schema_dir(spark, data_dir))
-    return spark.read.parquet(paths["dim_product"])
+    """Publish a new version of the three dimensions together and return its dim_product."""
+    version = publish_tables(spark, published_root(spark, data_dir, "dimensions"), dimensions(spark, data_dir))
+    return spark.read.parquet(f"{version.folder}/dim_product")
 
 
 def fact_sales(curated: DataFrame, products: DataFrame) -> DataFrame:
@@ -371,11 +367,44 @@ def fact_sales(curated: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sales fact table (replacing an earlier one) and return it read back."""
-    path = f"{star_schema_dir(spark, data_dir)}/fact_sales"
+    """Publish a new version of the sales fact table and return it."""
     fact = fact_sales(curated_lines(spark, data_dir), read_table(spark, data_dir, "products"))
-    fact.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    version = publish_tables(spark, published_root(spark, data_dir, "fact_sales"), {"fact_sales": fact})
+    return spark.read.parquet(f"{version.folder}/fact_sales")
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str, root: str, landed_before: dt.datetime | None = None) -> Version:
+    """Publish fact and dimensions together as the next version below ``root``.
+
+    ``landed_before`` leaves out export files that landed later, to publish the
+    state of an earlier day.
+    """
+    raw = read_table(spark, data_dir, "till_exports")
+    if landed_before is not None:
+        raw = raw.where(F.col("landed_at") < F.lit(landed_before))
+    fact = fact_sales(curate(parse_exports(raw)), read_table(spark, data_dir, "products"))
+    return publish_tables(spark, root, {"fact_sales": fact, **dimensions(spark, data_dir)}, str(landed_before or "all files"))
+
+
+def revenue_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and revenue of each store in every published version of the star schema."""
+    reports = []
+    for number in [v.number for v in versions(spark, root)]:
+        fact, stores = (read_published(spark, root, name, number) for name in ("fact_sales", "dim_store"))
+        totals = fact.groupBy("store_id").agg(F.count(F.lit(1)).alias("fact_rows"), money(F.coalesce(F.sum("revenue_amount"), F.lit(0))).alias("revenue"))
+        named = totals.join(stores.select("store_id", "store_name"), "store_id", "left")
+        reports.append(named.select(F.lit(number).alias("version"), "store_id", "store_name", "fact_rows", "revenue"))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def star_schema_history(
+    spark: SparkSession, data_dir: str, landed_before: Sequence[dt.datetime | None] = (dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), None)
+) -> DataFrame:
+    """Publish the star schema as it stood at several times, each as a version, and compare the stores' revenue in them."""
+    root = f"{tables_root(spark)}/star_schema/{uuid.uuid4().hex}"
+    for time in landed_before:
+        publish_star_schema(spark, data_dir, root, time)
+    return revenue_by_version(spark, root)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,10 +475,8 @@ def store_month_revenue(
     spark: SparkSession, data_dir: str, store_id: str = "S05", year: int = 2025, month: int = 10
 ) -> DataFrame:
     """Revenue of one store in one month, read from that store-month partition only."""
-    path = curated_path(spark, data_dir)
-    if not _complete(spark, path):
-        ingest(read_table(spark, data_dir, "till_exports"), path)
-    return store_period_revenue(read_curated(spark, path, store_id, year, month), store_id, year, month)
+    lines = read_curated(spark, curated_path(spark, data_dir), store_id, year, month)
+    return store_period_revenue(lines, store_id, year, month)
 
 
 def store_period_revenue(curated: DataFrame, store_id: str, year: int, month: int) -> DataFrame:

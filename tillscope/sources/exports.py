@@ -131,7 +131,8 @@ def parse_exports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Repeated lines are kept; de-duplication is a separate step. Header and
     empty lines are excluded. A file whose header is missing fails the run.
     """
-    heads = bounded_broadcast(file_headers(clean_lines(raw)), HEADER_BROADCAST_ROWS)
+    # Checkpointed, as both the check of their number and the join read them.
+    heads = bounded_broadcast(file_headers(clean_lines(raw)).checkpoint(), HEADER_BROADCAST_ROWS)
     data = clean_lines(spread_if_narrow(raw), keep).where(F.col("line_number") > 1)
     no_header = F.raise_error(F.concat(F.lit("invalid export file "), "file_name", F.lit(": no header line")))
     joined = data.join(heads, "file_name", "left").withColumn("sep", F.coalesce("sep", no_header.cast("string")))

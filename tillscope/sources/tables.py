@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,14 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     Tables derived from this one are stored under the digest, so a change to
     the table's files leads to a rebuild instead of a stale answer. The digest
     is combined across tasks, so only one row reaches the driver however many
-    files the table has.
+    files the table has; a table of one file needs no job at all.
     """
     from tillscope.operators.integrity import dataset_checksum
 
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isFile():
+        return hashlib.sha256(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}".encode()).hexdigest()[:24]
     files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime")
     return dataset_checksum(files, ["path", "length", "modificationTime"]).first()["checksum"][:24]
 
