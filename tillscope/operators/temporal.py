@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest table, in rows and in bytes of its values as text, that is shipped whole to every task.
@@ -75,3 +75,19 @@ def temporal_join(
     if most > CROWDED_VERSIONS:
         cond = cond & (f["_bin"] == d["_covered"])
     return f.join(d, cond, how).drop("_bin", "_covered")
+
+
+def one_version_at_a_time(dim: DataFrame, key: str, valid_from: str, valid_to: str, best: Column) -> DataFrame:
+    """Versions of each key cut into spans that never overlap: ``key, valid_from, valid_to, best``.
+
+    Where several versions hold on a day, ``best`` is the largest of theirs, so
+    a point-in-time join with the result never repeats a row. The work grows
+    with the versions alone, however many rows are joined to them later.
+    """
+    held = dim.select(F.col(key).alias("_key"), valid_from, valid_to, best.alias("best")).where(F.col(valid_from) <= F.col(valid_to))
+    cuts = held.select(F.col("_key").alias(key), F.explode(F.array(F.col(valid_from), F.date_add(valid_to, 1))).alias("_since")).distinct()
+    until = F.date_sub(F.lead("_since").over(Window.partitionBy(key).orderBy("_since")), 1)
+    # The last cut of a key lies behind all its versions, so only spans without any version have no end.
+    spans = temporal_join(cuts.withColumn("_until", until), held, [(key, "_key")], "_since", valid_from, valid_to)
+    found = spans.groupBy(key, "_since").agg(F.first("_until").alias(valid_to), F.max("best").alias("best"))
+    return found.withColumnRenamed("_since", valid_from).checkpoint()
