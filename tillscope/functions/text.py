@@ -49,10 +49,15 @@ _NOT_WORD = re.compile(r"[^a-z0-9\s]")
 _SPACES = re.compile(r"\s+")
 
 
+def folded(title: str | None, body: str | None) -> str:
+    """Title and body in NFKC and lower case; a null part counts as empty."""
+    return unicodedata.normalize("NFKC", f"{title or ''} {body or ''}").lower()
+
+
 def normalize(title: str | None, body: str | None) -> str:
     """Canonical text: NFKC, lower case, codes/amounts/dates masked, boilerplate removed,
     only a-z, 0-9 and single spaces left. A null part counts as empty."""
-    text = unicodedata.normalize("NFKC", f"{title or ''} {body or ''}").lower()
+    text = folded(title, body)
     for pattern, marker in _MASKS:
         text = pattern.sub(marker, text)
     for pattern in _BOILERPLATE:
@@ -61,6 +66,15 @@ def normalize(title: str | None, body: str | None) -> str:
     return _SPACES.sub(" ", text).strip()
 
 
+def masked_pieces(text: str) -> dict[str, list[str]]:
+    """What ``normalize`` takes out of a folded text, by the marker put in its place."""
+    pieces: dict[str, list[str]] = {}
+    for pattern, marker in _MASKS:
+        pieces.setdefault(marker.strip(), []).extend(m[0] for m in pattern.finditer(text))
+        text = pattern.sub(marker, text)
+    return pieces
+
+
 def word_shingles(words: list[str], size: int) -> list[str]:
     """Distinct ``size``-word shingles in first-seen order; empty below ``size`` words."""
     if len(words) < size:
