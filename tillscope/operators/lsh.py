@@ -13,14 +13,14 @@ BANDS = 48
 ROWS_PER_BAND = 8
 
 
-def lsh_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """One membership row ``(band, bucket_key, id)`` per document and band.
+def lsh_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = BANDS, rows: int = ROWS_PER_BAND, keep: Sequence[str] = ()) -> DataFrame:
+    """One membership row ``(band, bucket_key, id)`` per document and band, with the ``keep`` columns of the document.
 
     A narrow map over the signatures: no shuffle until the index is used.
     """
     return signatures.select(
-        id_col, F.posexplode(band_keys(F.col("signature"), bands, rows)).alias("band", "bucket_key")
-    ).select(F.col("band").cast("int").alias("band"), "bucket_key", id_col)
+        id_col, *keep, F.posexplode(band_keys(F.col("signature"), bands, rows)).alias("band", "bucket_key")
+    ).select(F.col("band").cast("int").alias("band"), "bucket_key", id_col, *keep)
 
 
 def write_index(index: DataFrame, path: str, mode: str = "overwrite") -> None:

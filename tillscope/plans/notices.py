@@ -370,7 +370,7 @@ def store_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     gindex, members = lsh.group_index(feats.select("notice_id", "signature"))
     lsh.write_index(gindex, f"{path}/_groups")
     members.write.mode("overwrite").parquet(f"{path}/_members")
-    profile(read_index(spark, path), feats).write.mode("overwrite").parquet(f"{path}/_profile")
+    profile(lsh.lsh_index(feats, keep=["portal_id"])).write.mode("overwrite").parquet(f"{path}/_profile")
     write_marker(spark, f"{path}/_built")
     return read_index(spark, path)
 
@@ -406,15 +406,13 @@ def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_index(spark, path)
 
 
-def profile(index: DataFrame, docs: DataFrame) -> DataFrame:
-    """Size, dominant portal and its member count for every bucket.
+def profile(members: DataFrame) -> DataFrame:
+    """Size, dominant portal and its member count for every bucket; ``members`` are memberships with their ``portal_id``.
 
     Two aggregations: members per (bucket, portal), then per bucket the sum and
     the portal with the largest count (ties to the smallest portal_id).
     """
-    per_portal = index.join(docs.select("notice_id", "portal_id"), "notice_id").groupBy("band", "bucket_key", "portal_id").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    per_portal = members.groupBy("band", "bucket_key", "portal_id").agg(F.count(F.lit(1)).alias("c"))
     return per_portal.groupBy("band", "bucket_key").agg(
         F.sum("c").alias("size"), F.min(F.struct((-F.col("c")).alias("neg"), F.col("portal_id"))).alias("d")
     ).select("band", "bucket_key", "size", F.col("d.portal_id").alias("dominant_portal"), (-F.col("d.neg")).alias("dominant_portal_count"))
@@ -681,12 +679,13 @@ def corpus_near_duplicates(spark: SparkSession, data_dir: str, threshold: float
     signature and one index entry per distinct set suffice, and pairs inside a
     group of equal sets are added back at the end.
     """
-    sets, members = distinct_sets(_shingle_sets(spark, data_dir), "notice_id", "shingles_5")
-    ship_package(spark)
-    sigs = sets.select(F.col("set_id").alias("notice_id"), minhash_signature(shingle_hashes(F.col("tokens"))).alias("signature"))
-    index = lsh.lsh_index(sigs)
-    a = index.select("band", "bucket_key", F.col("notice_id").alias("set_a"))
-    b = index.select("band", "bucket_key", F.col("notice_id").alias("set_b"))
+    features = notice_features(spark, data_dir)
+    sets, members = distinct_sets(features.select("notice_id", "shingles_5"), "notice_id", "shingles_5")
+    # Equal sets have equal signatures, so that of one notice stands for them all.
+    chosen = members.groupBy("set_id").agg(F.min("notice_id").alias("notice_id"))
+    index = lsh.lsh_index(features.select("notice_id", "signature").join(chosen, "notice_id"), "set_id")
+    a = index.select("band", "bucket_key", F.col("set_id").alias("set_a"))
+    b = index.select("band", "bucket_key", F.col("set_id").alias("set_b"))
     cand = a.join(b, ["band", "bucket_key"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
     kept = verify(cand, sets, threshold)
     return expand_to_documents(kept, members, sets, "notice_id").select("id_a", "id_b", F.col("jaccard").alias("jaccard_5"))

@@ -749,8 +749,8 @@ def federated_category_revenue(
 # ---------------------------------------------------------------- deliveries and baskets
 
 
-def missing_days(files: DataFrame, stores: DataFrame) -> DataFrame:
-    """Unbroken runs of days without any export file, per store.
+def covered_days(files: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store-days named by any export file, and the days expected of each store: ``store_id, since, until``.
 
     Days are expected from the first to the last business date of any file,
     and not before a store opened. ``files`` has a ``file_name`` column.
@@ -762,9 +762,15 @@ def missing_days(files: DataFrame, stores: DataFrame) -> DataFrame:
     ).distinct().checkpoint()
     span = covered.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
     first, last = (F.lit(d).cast("date") for d in span)
-    expected = stores.select("store_id", F.greatest(first, "opened_on").alias("since")).where(first.isNotNull() & (F.col("since") <= last))
+    expected = stores.select("store_id", F.greatest(first, "opened_on").alias("since"), last.alias("until"))
+    return covered, expected.where(first.isNotNull() & (F.col("since") <= F.col("until")))
+
+
+def missing_days(files: DataFrame, stores: DataFrame) -> DataFrame:
+    """Unbroken runs of expected days without any export file, per store."""
+    covered, expected = covered_days(files, stores)
     # The days just outside the expected ones close the first and the last run.
-    edges = expected.select("store_id", F.explode(F.array(F.date_sub("since", 1), F.date_add(last, 1))).alias("day"))
+    edges = expected.select("store_id", F.explode(F.array(F.date_sub("since", 1), F.date_add("until", 1))).alias("day"))
     inside = covered.join(expected, "store_id").where(F.col("day") >= F.col("since")).select("store_id", "day")
     following = F.lead("day").over(Window.partitionBy("store_id").orderBy("day"))
     gaps = inside.unionByName(edges).select("store_id", "day", following.alias("next")).where(F.datediff("next", "day") > 1)
