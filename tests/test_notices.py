@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import normalize, word_shingles
+from tillscope.operators import lsh
 from tillscope.plans import notices as N
 
 from .conftest import data_root
@@ -169,6 +170,29 @@ def test_bucket_profile_sums_to_memberships(spark):
     assert prof.where(F.col("dominant_portal_count") > F.col("size")).count() == 0
 
 
+def rows_read(df) -> int:
+    """Rows that the scans of a plan without shuffles handed on."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(k).metrics().apply("numOutputRows").value() for k in range(leaves.size()))
+
+
+def test_small_lookups_skip_row_groups_without_their_keys(spark, tmp_path):
+    path = str(tmp_path / "index")
+    rows = spark.range(40_000).selectExpr("CAST(id % 4 AS int) AS band", "sha2(CAST(id AS string), 256) AS bucket_key", "concat('n', id DIV 4) AS notice_id")
+    lsh.write_index(rows, path)
+    stored = N.read_index(spark, path)
+    late = spark.createDataFrame([(0, "late", "n5x"), (1, "later", "n5x")], "band int, bucket_key string, notice_id string")
+    assert rows_read(lsh.holding(stored, "notice_id", late)) == 0
+    assert rows_read(lsh.holding(stored, "bucket_key", rows.where("id = 8"))) <= 10_000
+    assert lsh.holding(stored, "notice_id", rows, most=9).count() == 40_000
+    known = rows.where("id < 12")
+    assert lsh.holding(stored, "notice_id", known).join(known, ["band", "bucket_key", "notice_id"]).count() == 12
+    assert N.append_memberships(path, late.union(known)).count() == 2
+    assert N.append_memberships(path, late.union(known)).count() == 0
+    assert N.read_index(spark, path).count() == 40_002
+
+
 def test_append_index_twice_inserts_nothing_the_second_time(spark):
     rows = {r.append: r for r in N.append_index(spark, folder("sf0.001")).collect()}
     distinct = spark.read.parquet(f"{folder('sf0.001')}/notices.parquet").select("notice_id").distinct().count()

@@ -11,6 +11,19 @@ from tillscope.functions.minhash import band_keys
 
 BANDS = 48
 ROWS_PER_BAND = 8
+#: Most keys that a lookup sends to the scan of a stored index as a list.
+MAX_LISTED_KEYS = 5_000
+#: A list of that many keys meets a false hit in one row group out of twenty. Filters are sized by the keys they hold.
+BLOOM_OPTIONS = {
+    "parquet.bloom.filter.enabled#bucket_key": "true",
+    "parquet.bloom.filter.enabled#notice_id": "true",
+    "parquet.bloom.filter.fpp#bucket_key": "0.00001",
+    "parquet.bloom.filter.fpp#notice_id": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#bucket_key": "10",
+    "parquet.bloom.filter.candidates.number#notice_id": "10",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
 
 
 def lsh_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = BANDS, rows: int = ROWS_PER_BAND, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,17 +40,31 @@ def write_index(index: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store memberships partitioned by band and sorted by bucket key inside each file.
 
     Parquet min/max statistics on the sorted key then let a lookup of one
-    bucket skip all but one row group of one band folder.
+    bucket skip all but one row group of one band folder. Bloom filters on
+    bucket keys and notices do the same for lists of them (see ``holding``).
     """
     (
         index.hint("rebalance", "band")
         .sortWithinPartitions("band", "bucket_key")
         .write.mode(mode)
+        .options(**BLOOM_OPTIONS)
         .partitionBy("band")
         .parquet(path)
     )
 
 
+def holding(index: DataFrame, column: str, wanted: DataFrame, most: int = MAX_LISTED_KEYS) -> DataFrame:
+    """A stored index without the row groups that hold none of the ``wanted`` values of ``column``.
+
+    Put it before a join on ``column``, whose result stays the same. Up to
+    ``most`` values go to the scan as a list, which Parquet checks against its
+    bloom filters; with more of them nearly every row group has a hit, and the
+    index comes back as it is.
+    """
+    keys = [row[0] for row in wanted.select(column).distinct().limit(most + 1).collect()]
+    return index if len(keys) > most else index.where(F.col(column).isin(keys))
+
+
 def bucket_sizes(index: DataFrame) -> DataFrame:
     """Members per bucket ``(band, bucket_key, size)``."""
     return index.groupBy("band", "bucket_key").agg(F.count(F.lit(1)).alias("size"))

@@ -611,10 +611,10 @@ def append_memberships(index_path: str, new: DataFrame) -> DataFrame:
     """Append memberships not yet stored (anti join on all three columns); returns the rows appended.
 
     The new rows are materialised before the append, so the stored table is
-    read before it changes; rerunning the same append inserts nothing.
+    read before it changes; rerunning the same append inserts nothing. A small
+    append reads only the row groups that may hold its notices.
     """
-    spark = new.sparkSession
-    stored = read_index(spark, index_path)
+    stored = lsh.holding(read_index(new.sparkSession, index_path), "notice_id", new)
     fresh = new.select("band", "bucket_key", "notice_id").distinct().join(stored, ["band", "bucket_key", "notice_id"], "left_anti")
     staged = fresh.checkpoint()
     lsh.write_index(staged, index_path, mode="append")

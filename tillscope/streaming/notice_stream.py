@@ -9,6 +9,9 @@ Notices arrive as Parquet files of notice rows. Per micro-batch the job:
    the earlier notice by (published_at, notice_id), whichever arrived first;
 4. appends the new memberships to the stored index without duplicates.
 
+Both lookups send the batch's notices and bucket keys to the scan, where bloom
+filters skip the stored row groups that hold none of them.
+
 Index rows and reported pairs carry the micro-batch id, so a batch replayed
 after a failure recomputes against the index as it was before that batch and
 overwrites its own output instead of adding to it.
@@ -37,8 +40,9 @@ def index_batch(batch: DataFrame, batch_id: int, index_path: str, pairs_path: st
     stored = _read_or_none(spark, index_path)
     prior = None if stored is None else stored.where(F.col("batch_id") != batch_id)
     if prior is not None:
-        # The batch is small next to the stored index: ship the batch, scan the index.
-        seen = prior.join(bounded_broadcast(docs.select("notice_id")), "notice_id", "left_semi").select("notice_id").distinct()
+        # Every notice has a row in each band, so one band tells which are known.
+        known = lsh.holding(prior.where("band = 0"), "notice_id", docs)
+        seen = known.join(bounded_broadcast(docs.select("notice_id")), "notice_id", "left_semi").select("notice_id").distinct()
         docs = docs.join(seen, "notice_id", "left_anti")
     sig = signed(shingled(docs, keep=("published_at",))).select("notice_id", "published_at", "signature")
     members = sig.select(
@@ -47,7 +51,7 @@ def index_batch(batch: DataFrame, batch_id: int, index_path: str, pairs_path: st
     ).select(
         F.col("band").cast("int").alias("band"), "bucket_key", "notice_id", "published_at", F.lit(batch_id).cast("long").alias("batch_id")
     ).checkpoint()
-    pool = members if prior is None else prior.select(*members.columns).unionByName(members)
+    pool = members if prior is None else lsh.holding(prior, "bucket_key", members).select(*members.columns).unionByName(members)
     n = bounded_broadcast(members.select("band", "bucket_key", F.col("notice_id").alias("x"), F.col("published_at").alias("tx")))
     o = pool.select("band", "bucket_key", F.col("notice_id").alias("y"), F.col("published_at").alias("ty"))
     hits = n.join(o, ["band", "bucket_key"]).where(F.col("x") != F.col("y")).select("x", "tx", "y", "ty").distinct()
@@ -57,8 +61,11 @@ def index_batch(batch: DataFrame, batch_id: int, index_path: str, pairs_path: st
         F.when(y_first, F.col("y")).otherwise(F.col("x")).alias("earlier_id"),
     ).distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
     (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(pairs_path))
-    fresh = members if stored is None else members.join(stored.select("band", "bucket_key", "notice_id"), ["band", "bucket_key", "notice_id"], "left_anti")
-    fresh.hint("rebalance", "band").sortWithinPartitions("band", "bucket_key").write.mode("append").partitionBy("band").parquet(index_path)
+    if stored is not None:
+        # Only an earlier attempt at this batch can have stored any of these rows.
+        attempt = stored.where(F.col("batch_id") == batch_id).select("band", "bucket_key", "notice_id")
+        members = members.join(attempt, ["band", "bucket_key", "notice_id"], "left_anti")
+    lsh.write_index(members, index_path, "append")
 
 
 def run_notice_stream(
