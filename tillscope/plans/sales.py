@@ -735,13 +735,15 @@ def federated_category_revenue(
     """Revenue by store and category for one store-month of the curated Parquet table,
     joined with product masters read live from a database over JDBC.
 
-    Only the store-month partition of the sales is read; the masters are read
-    in place, never copied.
+    Only the store-month partition of the sales is read. The masters are read
+    in place, never copied: the product table by ranges of its key, and only
+    the versions of products that the store sold in that month.
     """
-    from tillscope.sources.jdbc import read_jdbc_table
+    from tillscope.sources.jdbc import read_jdbc_ranges, read_jdbc_table, with_keys
 
     lines = read_curated(spark, curated_path, store_id, year, month).where(in_month(F.col("business_date"), year, month))
-    products = read_jdbc_table(spark, jdbc_url, products_table).select("product_code", "category_id", "valid_from", "valid_to")
+    products = with_keys(read_jdbc_ranges(spark, jdbc_url, products_table, "product_sk"), "product_code", lines, "product_code")
+    products = products.select("product_code", "category_id", "valid_from", "valid_to")
     categories = read_jdbc_table(spark, jdbc_url, categories_table).select("category_id", "category_name")
     return category_revenue(lines, products, categories)
 
