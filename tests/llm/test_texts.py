@@ -29,11 +29,11 @@ def test_languages_are_told_apart_on_texts_not_trained_on():
         assert names == [language] * 50 and scores.min() > 0.99
 
 
-def test_code_lengths_are_those_of_the_context_tree():
+def test_code_lengths_are_those_of_the_context_tree(monkeypatch):
     """Each byte's cost, found again by walking the contexts in a dictionary."""
     sample, text = babble("aa", 1), babble("aa", 2) + "!? new"
     model = language_id.train({"aa": [sample]})
-    symbols = [int(model.symbols[b]) for b in b"   " + sample.encode()]
+    symbols = list(b"   " + sample.encode())
     counts: dict[tuple, Counter] = {}
     for k in range(3, len(symbols)):
         for order in range(4):
@@ -46,11 +46,28 @@ def test_code_lengths_are_those_of_the_context_tree():
         total = found.total() + len(found)
         if found[symbol]:
             return -np.log2(found[symbol] / total)
-        return np.log2(total / len(found)) + (cost(context[1:], symbol) if context else np.log2(language_id.SYMBOLS))
+        return np.log2(total / len(found)) + (cost(context[1:], symbol) if context else 8)
 
-    coded = [int(model.symbols[b]) for b in b"   " + text.encode()]
+    coded = list(b"   " + text.encode())
     want = sum(cost(tuple(coded[k - 3 : k]), coded[k]) for k in range(3, len(coded)))
     assert abs(language_id.code_lengths(Texts(pa.array([text])), model)[0, 0] - want) < len(text) / 128
+    monkeypatch.setattr(language_id, "_BLOCK", 7)
+    lengths = language_id.code_lengths(Texts(pa.array(["", text, None, text, "a"])), model)[:, 0]
+    assert lengths[0] == lengths[2] == 0 < lengths[4] and abs(lengths[1] - want) < len(text) / 128 and lengths[1] == lengths[3]
+
+
+def test_scripts_of_rare_bytes_are_told_apart():
+    """Languages that differ only in letters of a few per cent of the training text."""
+    common = [babble("aa", k, 200) for k in range(20)]
+    rare = {"ka": "თბილისი", "hy": "Երևան", "uk": "їжак і ґава", "ru": "ёжик ы съел"}
+    model = language_id.train({x: [f"{t} {w}" for t in common] for x, w in rare.items()})
+    assert language_id.predict(pa.array(list(rare.values())), model)[0] == list(rare)
+
+
+def test_languages_without_text_and_models_without_languages():
+    model = language_id.train({"aa": ["", None], "bb": []})
+    assert language_id.predict(pa.array(["abc", ""]), model)[0] == ["aa", "und"]
+    assert language_id.predict(pa.array(["abc"]), language_id.train({}))[0] == ["und"]
 
 
 def test_undetermined_texts_and_unlabelled_tables(spark, documents, empty):

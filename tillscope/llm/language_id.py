@@ -1,12 +1,13 @@
 """Language identification by prediction by partial matching over bytes.
 
-Each language has a context tree: for every sequence of up to ``ORDER`` symbols
-seen in training, how often each symbol followed. A text's code length under a
+Each language has a context tree: for every sequence of up to ``ORDER`` bytes
+seen in training, how often each byte followed. A text's code length under a
 language is the sum over its bytes of -log2 of the byte's probability after the
 longest known context; a byte not seen there costs an escape and is looked up
 after the next shorter context (escape probability: distinct successors over
 distinct successors plus all). Statistics are frozen after training, so every
-cost is computed once, and scoring a byte is one table lookup for all languages.
+cost is computed once. The trees hold only what was seen, as sorted codes of a
+context with the byte after it, and scoring a byte is a search among them.
 """
 
 from __future__ import annotations
@@ -23,87 +24,113 @@ from tillscope.llm.text_arrays import Texts, chunks, passage, release_memory
 from tillscope.session import ship_package
 from tillscope.sources.tables import read_table
 
-#: Longest context in bytes.
+#: Longest context in bytes. A context and the byte after it make a code of 32 bits.
 ORDER = 3
-#: The most frequent bytes have a symbol each; all others share one, which costs every language the same.
-SYMBOLS = 64
 #: Bound of the training sample: so many texts of each language are expected, and so many characters in a row of each text.
 TRAINING_TEXTS = 500
 TRAINING_CHARS = 20_000
 #: Result for texts that are null or have no letter.
 UNDETERMINED = "und"
 _SCALE = 256  # costs are stored as 16-bit fractions of a bit
+_UNSEEN = 8 * _SCALE  # of a byte that no training text had
+_BLOCK = 1 << 18  # bytes scored at a time
+
+
+class Order(NamedTuple):
+    """What training saw after contexts of one length; costs have a column for each language."""
+
+    codes: np.ndarray
+    costs: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
 class LanguageModel(NamedTuple):
-    """``costs[node, symbol, language]`` in 1/256 bit; ``nodes`` finds the deepest node of a context."""
+    """The context trees of all languages, by length of the context."""
 
     languages: list[str]
-    symbols: np.ndarray
-    nodes: np.ndarray
-    costs: np.ndarray
+    orders: list[Order]
 
 
-def _symbols(texts: Texts, of_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte's context code and symbol; a text starts as if after spaces."""
-    symbols = of_byte[texts.data].astype(np.int32)
-    context = np.zeros(len(symbols), np.int32)
-    starts = texts.offsets[:-1]
-    for back in range(ORDER, 0, -1):
-        before = np.empty_like(symbols)
-        before[back:], before[:back] = symbols[:-back], of_byte[32]
+def _codes(texts: Texts) -> np.ndarray:
+    """Each byte (lowest) with the ``ORDER`` bytes before it; a text starts as if after spaces."""
+    data = texts.data.astype(np.uint32)
+    codes = data.copy()
+    for back in range(1, ORDER + 1):
+        before = np.full_like(data, 32)
+        before[back:] = data[:-back]
         for ahead in range(back):
-            at = starts + ahead
-            before[at[at < texts.offsets[1:]]] = of_byte[32]
-        context = context * SYMBOLS + before
-    return context, symbols
+            at = texts.offsets[:-1] + ahead
+            before[at[at < texts.offsets[1:]]] = 32
+        codes |= before << np.uint32(8 * back)
+    return codes
+
+
+def _after(codes: np.ndarray, order: int) -> np.ndarray:
+    """The codes with contexts of ``order`` bytes."""
+    return codes & np.uint32((1 << 8 * (order + 1)) - 1)
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted ``known``, and where those are."""
+    if not len(known):
+        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    found = known[at] == wanted
+    return found, at[found]
 
 
 def train(samples: dict[str, Sequence[str]]) -> LanguageModel:
     """Build the context trees of the given texts by language."""
     languages = sorted(samples)
-    texts = [Texts(pa.array([*samples[x], ""])) for x in languages]
-    frequent = np.argsort(-sum((np.bincount(t.data, minlength=256) for t in texts), np.zeros(256, np.int64)), kind="stable")
-    of_byte = np.zeros(256, np.uint8)
-    of_byte[frequent[: SYMBOLS - 1]] = np.arange(1, SYMBOLS)
-    pairs = []
-    for t in texts:
-        context, symbol = _symbols(t, of_byte)
-        pairs.append(np.unique(context.astype(np.int64) * SYMBOLS + symbol, return_counts=True))
-    nodes = np.zeros(1, np.int32)
-    costs = [np.full((1, SYMBOLS, len(languages)), np.log2(SYMBOLS))]
-    total = 0
-    for order in range(ORDER + 1):
-        contexts = SYMBOLS**order
-        found = [np.unique(code % (contexts * SYMBOLS) // SYMBOLS) for code, _ in pairs]
-        known = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-        shorter = nodes[known % max(1, contexts // SYMBOLS)]
-        inherited = np.concatenate(costs)[shorter]
-        own = inherited.copy()
-        for k, (code, count) in enumerate(pairs):
-            seen = np.zeros((len(known), SYMBOLS))
-            code = code % (contexts * SYMBOLS)
-            np.add.at(seen, (np.searchsorted(known, code // SYMBOLS), code % SYMBOLS), count)
-            times, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cost = np.where(seen > 0, -np.log2(seen / (times + kinds)), np.log2((times + kinds) / kinds) + inherited[:, :, k])
-            own[:, :, k] = np.where(times > 0, cost, inherited[:, :, k])
-        total = sum(map(len, costs))
-        nodes = nodes[np.arange(contexts) % max(1, contexts // SYMBOLS)].copy()
-        nodes[known] = total + np.arange(len(known), dtype=np.int32)
-        costs.append(own)
-    fixed = np.minimum(np.concatenate(costs) * _SCALE, 65535).astype(np.uint16)
-    return LanguageModel(languages, of_byte, nodes, fixed)
+    counted = [np.unique(_codes(Texts(pa.array(samples[x], pa.string()))), return_counts=True) for x in languages]
+    orders: list[Order] = []
+    for order in range(ORDER + 1 if languages else 0):
+        codes = np.unique(np.concatenate([_after(seen, order) for seen, _ in counted]))
+        contexts, context = np.unique(codes >> np.uint32(8), return_inverse=True)
+        times = np.zeros((len(codes), len(languages)))
+        for k, (seen, count) in enumerate(counted):
+            np.add.at(times[:, k], np.searchsorted(codes, _after(seen, order)), count)
+        total, kinds = np.zeros((2, len(contexts), len(languages)))
+        np.add.at(total, context, times)
+        np.add.at(kinds, context, times > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            escapes = np.where(total > 0, np.log2((total + kinds) / kinds), 0) * _SCALE
+            seen_costs = -np.log2(times / (total + kinds)[context]) * _SCALE
+        # Whatever followed a context also followed its shorter form.
+        shorter = orders[-1].costs[np.searchsorted(orders[-1].codes, _after(codes, order - 1))] if orders else _UNSEEN
+        costs = np.where(times > 0, seen_costs, escapes[context] + shorter)
+        fixed_costs, fixed_escapes = (np.minimum(np.rint(x), 65535).astype(np.uint16) for x in (costs, escapes))
+        orders.append(Order(codes, fixed_costs, contexts, fixed_escapes))
+    return LanguageModel(languages, orders)
+
+
+def _costs(codes: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Cost of each byte in each language."""
+    out = np.zeros((len(codes), len(model.languages)), np.int32)
+    left = np.arange(len(codes))
+    for order in range(ORDER, -1, -1):
+        tree = model.orders[order]
+        wanted = _after(codes[left], order)
+        found, at = _find(tree.codes, wanted)
+        out[left[found]] += tree.costs[at]
+        left = left[~found]
+        known, at = _find(tree.contexts, wanted[~found] >> np.uint32(8))
+        out[left[known]] += tree.escapes[at]
+    out[left] += _UNSEEN
+    return out
 
 
 def code_lengths(texts: Texts, model: LanguageModel) -> np.ndarray:
     """Bits that each language needs for each text, over all its bytes."""
     out = np.zeros((len(texts), len(model.languages)))
-    full = np.flatnonzero(np.diff(texts.offsets))
-    if len(full) and model.languages:
-        context, symbol = _symbols(texts, model.symbols)
-        costs = model.costs.reshape(-1, len(model.languages))[model.nodes[context] * SYMBOLS + symbol]
-        out[full] = np.add.reduceat(costs, texts.offsets[full], axis=0, dtype=np.int64) / _SCALE
+    codes = _codes(texts) if model.languages else np.zeros(0, np.uint32)
+    for first in range(0, len(codes), _BLOCK):
+        block = codes[first : first + _BLOCK]
+        inside = texts.offsets[(texts.offsets > first) & (texts.offsets < first + len(block))]
+        starts = np.unique(np.append(inside, first))
+        of_text = np.searchsorted(texts.offsets, starts, "right") - 1
+        out[of_text] += np.add.reduceat(_costs(block, model), starts - first, axis=0, dtype=np.int64) / _SCALE
     return out
 
 
