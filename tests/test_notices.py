@@ -6,10 +6,11 @@ import itertools
 import math
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillscope.functions.text import normalize, word_shingles
+from tillscope.functions.text import NOTICES_AT_A_TIME, _feature_batches, normalize, word_shingles
 from tillscope.operators import lsh
 from tillscope.plans import notices as N
 
@@ -217,3 +218,14 @@ def test_counts_match_sql(spark, name):
     con = duck_for(folder(name))
     assert_same_rows(N.label_counts(spark, folder(name)), con, notices_sql.LABEL_COUNTS_SQL)
     assert_same_rows(N.top_portals(spark, folder(name)), con, notices_sql.TOP_PORTALS_SQL)
+
+
+def test_shingles_are_handed_on_a_few_notices_at_a_time():
+    # Notice texts made up for the test.
+    batch = pa.RecordBatch.from_pydict({"notice_id": [str(i) for i in range(1000)], "title": ["Supply of"] * 1000, "body": [None, "steel pipes to town"] * 500})
+    parts = list(_feature_batches(iter([batch])))
+    assert max(p.num_rows for p in parts) <= NOTICES_AT_A_TIME
+    rows = [row for p in parts for row in p.to_pylist()]
+    assert [r["notice_id"] for r in rows] == batch["notice_id"].to_pylist()
+    assert rows[0]["n_words"] == 2 and rows[0]["shingles_3"] == []
+    assert rows[1]["shingles_5"] == ["supply of steel pipes to", "of steel pipes to town"]

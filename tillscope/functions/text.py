@@ -1,22 +1,21 @@
 """Tender-notice text: normalisation, word shingles and Jaccard similarity.
 
-Normalisation and shingling are a small per-row helper run as one
-Arrow-batched pandas UDF, for two reasons: Spark has no Unicode NFKC
-normalisation, and the masking patterns are defined with Unicode-aware
-``\\b``, ``\\d`` and ``\\s`` (Python semantics). The UDF returns the text and
-both shingle sets as one struct, so Spark computes them once per notice and
-every later expression (Jaccard, hashing, joins) reads plain columns.
+Normalisation and shingling are a small per-row helper run over Arrow
+batches, for two reasons: Spark has no Unicode NFKC normalisation, and the
+masking patterns are defined with Unicode-aware ``\\b``, ``\\d`` and ``\\s``
+(Python semantics). Shingle sets take many times the memory of their text, so
+they are handed back a few notices at a time.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 # Reference-number prefixes masked as REFNUM (followed by '-' or '/').
@@ -84,32 +83,40 @@ def word_shingles(words: list[str], size: int) -> list[str]:
 
 FEATURES_TYPE = StructType(
     [
-        StructField("normalized_text", StringType()),
         StructField("n_words", IntegerType()),
         StructField("shingles_3", ArrayType(StringType())),
         StructField("shingles_5", ArrayType(StringType())),
     ]
 )
+#: Notices whose shingles a task holds at a time, however many rows a batch has.
+NOTICES_AT_A_TIME = 256
 
 
-@pandas_udf(FEATURES_TYPE)
-def text_features(title: pd.Series, body: pd.Series) -> pd.DataFrame:
-    """Normalised text, word count and distinct 3- and 5-word shingles of each notice."""
-    texts = [normalize(t, b) for t, b in zip(title.where(title.notna(), None), body.where(body.notna(), None))]
-    words = [t.split(" ") if t else [] for t in texts]
-    return pd.DataFrame(
-        {
-            "normalized_text": texts,
-            "n_words": [len(w) for w in words],
-            "shingles_3": [word_shingles(w, 3) for w in words],
-            "shingles_5": [word_shingles(w, 5) for w in words],
-        }
-    )
+def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the last two columns, title and body, by the columns of ``FEATURES_TYPE``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, NOTICES_AT_A_TIME):
+            *kept, titles, bodies = batch.slice(start, NOTICES_AT_A_TIME).columns
+            words = [normalize(t, b).split() for t, b in zip(titles.to_pylist(), bodies.to_pylist())]
+            sets = [pa.array([word_shingles(w, size) for w in words], pa.list_(pa.string())) for size in SHINGLE_SIZES]
+            columns = [*kept, pa.array([len(w) for w in words], pa.int32()), *sets]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], *FEATURES_TYPE.names])
+
+
+def with_text_features(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of notices, with the word count and distinct 3- and 5-word shingles of their normalised text."""
+    texts = docs.select(*keep, F.col("title").alias("_title"), F.col("body").alias("_body"))
+    return texts.mapInArrow(_feature_batches, StructType(docs.select(*keep).schema.fields + FEATURES_TYPE.fields))
+
+
+@F.arrow_udf(StringType())
+def _normalized(titles: pa.Array, bodies: pa.Array) -> pa.Array:
+    return pa.array([normalize(t.as_py(), b.as_py()) for t, b in zip(titles, bodies)], pa.string())
 
 
 def normalize_text(title: Column, body: Column) -> Column:
     """Canonical notice text as a column."""
-    return text_features(title, body)["normalized_text"]
+    return _normalized(title, body)
 
 
 def jaccard(a: Column, b: Column) -> Column:

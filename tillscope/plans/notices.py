@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.minhash import NUM_HASHES, SEED, agreement, minhash_signature, shingle_hashes
-from tillscope.functions.text import jaccard, normalize_text, text_features
+from tillscope.functions.text import jaccard, normalize_text, with_text_features
 from tillscope.operators import lsh
 from tillscope.operators.components import connected_components
 from tillscope.operators.similarity_join import (
@@ -67,8 +67,7 @@ def normalized(docs: DataFrame) -> DataFrame:
 def shingled(docs: DataFrame, keep: Sequence[str] = ("portal_id",)) -> DataFrame:
     """notice_id, n_words, shingles_3, shingles_5 (plus ``keep`` columns)."""
     ship_package(docs.sparkSession)
-    feats = docs.select("notice_id", *keep, text_features(F.col("title"), F.col("body")).alias("f"))
-    return feats.select("notice_id", *keep, "f.n_words", "f.shingles_3", "f.shingles_5")
+    return with_text_features(docs, ("notice_id", *keep))
 
 
 def signed(shingle_df: DataFrame) -> DataFrame:
