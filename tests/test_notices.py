@@ -5,11 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tillscope.functions.minhash import PRIME, coefficients, signature_batch
 from tillscope.functions.text import NOTICES_AT_A_TIME, _feature_batches, normalize, word_shingles
 from tillscope.operators import lsh
 from tillscope.plans import notices as N
@@ -229,3 +232,16 @@ def test_shingles_are_handed_on_a_few_notices_at_a_time():
     assert [r["notice_id"] for r in rows] == batch["notice_id"].to_pylist()
     assert rows[0]["n_words"] == 2 and rows[0]["shingles_3"] == []
     assert rows[1]["shingles_5"] == ["supply of steel pipes to", "of steel pipes to town"]
+
+
+def test_signatures_of_long_notices_take_little_memory():
+    a, b = coefficients()
+    hashes = np.random.default_rng(1).integers(0, PRIME, 20_000)
+    lists = pa.array([hashes, [], hashes[:1500]], pa.list_(pa.int64()))
+    tracemalloc.start()
+    found = signature_batch(lists, a, b).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+    assert found[1] == [PRIME] * len(a)
+    assert found[2] == [int(((hashes[:1500] * x + y) % PRIME).min()) for x, y in zip(a, b)]

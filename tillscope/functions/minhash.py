@@ -11,10 +11,10 @@ products stay below 2**62, inside a signed 64-bit integer.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
 PRIME = (1 << 31) - 1
@@ -23,8 +23,8 @@ SEED = 42
 # Value of every position of the signature of an empty shingle set; real
 # values are always below it.
 EMPTY_VALUE = PRIME
-# Hash columns processed at once per batch, bounding task memory.
-_BLOCK = 8192
+# Shingle hashes processed at once per batch, bounding task memory.
+_BLOCK = 1024
 
 
 def coefficients(num_hashes: int = NUM_HASHES, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
@@ -39,38 +39,33 @@ def shingle_hashes(shingles: Column) -> Column:
     return F.transform(shingles, lambda s: F.pmod(F.xxhash64(s), F.lit(PRIME)))
 
 
-def signature_batch(hash_lists: pd.Series, a: np.ndarray, b: np.ndarray) -> pd.Series:
+def signature_batch(hash_lists: pa.ListArray, a: np.ndarray, b: np.ndarray) -> pa.ListArray:
     """Signatures of a batch of hash arrays, vectorised across the batch."""
     k = len(a)
-    lengths = np.fromiter((0 if h is None else len(h) for h in hash_lists), dtype=np.int64, count=len(hash_lists))
-    out = np.full((len(hash_lists), k), EMPTY_VALUE, dtype=np.int64)
-    nonempty = np.flatnonzero(lengths)
-    if len(nonempty):
-        flat = np.concatenate([np.asarray(hash_lists.iloc[i], dtype=np.int64) for i in nonempty])
-        owner = np.repeat(np.arange(len(nonempty)), lengths[nonempty])
-        mins = np.full((len(nonempty), k), EMPTY_VALUE, dtype=np.int64)
-        for lo in range(0, len(flat), _BLOCK):
-            hi = min(lo + _BLOCK, len(flat))
-            vals = (np.outer(flat[lo:hi], a) + b) % PRIME  # (block, k)
-            seg_owner = owner[lo:hi]
-            seg_starts = np.flatnonzero(np.r_[True, seg_owner[1:] != seg_owner[:-1]])
-            block_min = np.minimum.reduceat(vals, seg_starts, axis=0)
-            rows = seg_owner[seg_starts]
-            mins[rows] = np.minimum(mins[rows], block_min)
-        out[nonempty] = mins
-    return pd.Series(list(out))
+    lengths = pc.fill_null(pc.list_value_length(hash_lists), 0).to_numpy(zero_copy_only=False)
+    flat = hash_lists.flatten().to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(hash_lists)), lengths)
+    mins = np.full((len(hash_lists), k), EMPTY_VALUE, dtype=np.int64)
+    for lo in range(0, len(flat), _BLOCK):
+        vals = (np.outer(flat[lo : lo + _BLOCK], a) + b) % PRIME  # (block, k)
+        seg_owner = owner[lo : lo + _BLOCK]
+        seg_starts = np.flatnonzero(np.r_[True, seg_owner[1:] != seg_owner[:-1]])
+        rows = seg_owner[seg_starts]
+        mins[rows] = np.minimum(mins[rows], np.minimum.reduceat(vals, seg_starts, axis=0))
+    ends = np.arange(len(hash_lists) + 1, dtype=np.int32) * np.int32(k)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(mins.reshape(-1)))
 
 
 def minhash_signature(hashes: Column, num_hashes: int = NUM_HASHES, seed: int = SEED) -> Column:
     """MinHash signature (array<bigint> of ``num_hashes``) of an array of shingle hashes.
 
-    Runs as an Arrow-batched pandas UDF: NumPy evaluates all hash functions
-    for a whole batch of notices at once.
+    Runs over Arrow batches: NumPy evaluates all hash functions for many
+    shingles at once.
     """
     a, b = coefficients(num_hashes, seed)
 
-    @pandas_udf(ArrayType(LongType()))
-    def _sig(h: pd.Series) -> pd.Series:
+    @F.arrow_udf(ArrayType(LongType()))
+    def _sig(h: pa.Array) -> pa.Array:
         return signature_batch(h, a, b)
 
     return _sig(hashes)
