@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import shutil
 import tracemalloc
 
 import numpy as np
@@ -12,10 +13,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillscope.functions.minhash import PRIME, coefficients, signature_batch
+from tillscope.functions.minhash import PRIME, band_keys, coefficients, signature_batch
 from tillscope.functions.text import NOTICES_AT_A_TIME, _feature_batches, normalize, word_shingles
 from tillscope.operators import lsh
 from tillscope.plans import notices as N
+from tillscope.sources.tables import path_exists
 
 from .conftest import data_root
 
@@ -245,3 +247,20 @@ def test_signatures_of_long_notices_take_little_memory():
     assert peak < 16 << 20
     assert found[1] == [PRIME] * len(a)
     assert found[2] == [int(((hashes[:1500] * x + y) % PRIME).min()) for x, y in zip(a, b)]
+
+
+def test_bucket_profile_stores_no_index(spark, tmp_path):
+    path = str(tmp_path)
+    shutil.copy(f"{folder('sf0.001')}/notices.parquet", path)
+    profile = N.bucket_profile(spark, path)
+    assert profile.agg(F.max(F.length("bucket_key"))).first()[0] == 16
+    assert not path_exists(spark, N.index_path(spark, path))
+    assert not path_exists(spark, f"{N.index_path(spark, path)}-groups")
+
+
+def test_bucket_keys_are_equal_only_for_equal_values(spark):
+    # The joined digits of the first two are the same.
+    rows = spark.createDataFrame([([1, 23, 4, 5],), ([12, 3, 4, 5],), ([1, 23, 5, 4],)], "signature array<bigint>")
+    first, second, third = (r[0] for r in rows.select(band_keys(F.col("signature"), 2, 2)).collect())
+    assert first[0] == third[0] != second[0]
+    assert first[1] == second[1] != third[1]

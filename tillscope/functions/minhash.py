@@ -71,18 +71,21 @@ def minhash_signature(hashes: Column, num_hashes: int = NUM_HASHES, seed: int =
     return _sig(hashes)
 
 
+def digest_key(values: Column) -> Column:
+    """A key of 16 characters for an array of whole numbers, the first 96 bits of its MD5.
+
+    Equal arrays give equal keys. Of a billion different ones, any two share a
+    key with a chance below one in 10 ** 11.
+    """
+    return F.substring(F.base64(F.unhex(F.md5(F.array_join(values.cast("array<string>"), ",")))), 1, 16)
+
+
 def band_keys(signature: Column, bands: int, rows: int) -> Column:
-    """Array of ``bands`` bucket keys; key ``k`` spells positions ``k*rows .. k*rows+rows-1``.
+    """Array of ``bands`` bucket keys; key ``k`` stands for positions ``k*rows .. k*rows+rows-1``.
 
-    Each value is written as 8 fixed-width hex digits, so equal slices give
-    equal keys and different slices different keys.
+    An index has as many keys as notices times bands, so they are kept short.
     """
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda k: F.array_join(
-            F.transform(F.slice(signature, k * rows + 1, rows), lambda v: F.lpad(F.hex(v), 8, "0")), ""
-        ),
-    )
+    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda k: digest_key(F.slice(signature, k * rows + 1, rows)))
 
 
 def agreement(sig_a: Column, sig_b: Column) -> Column:

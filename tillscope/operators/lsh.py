@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.minhash import band_keys
+from tillscope.functions.minhash import band_keys, digest_key
 
 BANDS = 48
 ROWS_PER_BAND = 8
@@ -36,15 +36,16 @@ def lsh_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = BAN
     ).select(F.col("band").cast("int").alias("band"), "bucket_key", id_col, *keep)
 
 
-def write_index(index: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_index(index: DataFrame, path: str, mode: str = "overwrite", placed: bool = False) -> None:
     """Store memberships partitioned by band and sorted by bucket key inside each file.
 
     Parquet min/max statistics on the sorted key then let a lookup of one
     bucket skip all but one row group of one band folder. Bloom filters on
     bucket keys and notices do the same for lists of them (see ``holding``).
+    ``placed`` says that the rows of a band already lie in few partitions.
     """
     (
-        index.hint("rebalance", "band")
+        (index if placed else index.hint("rebalance", "band"))
         .sortWithinPartitions("band", "bucket_key")
         .write.mode(mode)
         .options(**BLOOM_OPTIONS)
@@ -101,14 +102,14 @@ def group_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = B
     bucket structure is kept once per distinct signature: ``group_index`` has
     ``(band, bucket_key, group, size)`` with ``size`` the bucket's member count
     over all documents, and ``members`` maps ``id_col`` to its ``group``.
+    Signatures stay where they are. Only bucket keys are shuffled, once and by
+    ranges, so that both sums and the stored table need no other order.
     """
-    keyed = signatures.select(id_col, "signature", F.sha2(F.array_join(F.col("signature").cast("array<string>"), ","), 256).alias("group"))
-    members = keyed.select(id_col, "group")
-    groups = keyed.groupBy("group").agg(F.first("signature").alias("signature"), F.count(F.lit(1)).alias("m"))
-    rows_ = groups.select("group", "m", F.posexplode(band_keys(F.col("signature"), bands, rows)).alias("band", "bucket_key"))
-    sizes = rows_.groupBy("band", "bucket_key").agg(F.sum("m").alias("size"))
-    gi = rows_.join(sizes, ["band", "bucket_key"]).select(F.col("band").cast("int").alias("band"), "bucket_key", "group", "size")
-    return gi, members
+    grouped = signatures.select(id_col, "signature", digest_key(F.col("signature")).alias("group"))
+    placed = lsh_index(grouped, "group", bands, rows).repartitionByRange("band", "bucket_key")
+    counted = placed.groupBy("band", "bucket_key", "group").agg(F.count(F.lit(1)).alias("m"))
+    size = F.sum("m").over(Window.partitionBy("band", "bucket_key"))
+    return counted.select("band", "bucket_key", "group", size.alias("size")), grouped.select(id_col, "group")
 
 
 def linked_groups(gindex: DataFrame, probe_groups: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def notice_features(spark: SparkSession, data_dir: str) -> DataFrame:
     path = features_path(spark, data_dir)
     if not marker_exists(spark, f"{path}/_built"):
         feats = signed(shingled(notices(spark, data_dir), keep=("portal_id", "published_at", "title")))
-        feats.select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(path)
+        feats.select(*FEATURE_COLUMNS).write.mode("overwrite").option("compression", "zstd").parquet(path)
         write_marker(spark, f"{path}/_built")
     return spark.read.parquet(path).select(*FEATURE_COLUMNS)
 
@@ -358,34 +358,32 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Build the index of all notices and store it at ``path`` (replacing it); returns it read back.
-
-    Next to it (in folders readers of the index skip) go the signature-group
-    form of the index and the notice-to-group map used for candidate retrieval,
-    and the profile of its buckets.
-    """
-    feats = notice_features(spark, data_dir)
-    lsh.write_index(index_of(feats), path)
-    gindex, members = lsh.group_index(feats.select("notice_id", "signature"))
-    lsh.write_index(gindex, f"{path}/_groups")
-    members.write.mode("overwrite").parquet(f"{path}/_members")
-    profile(lsh.lsh_index(feats, keep=["portal_id"])).write.mode("overwrite").parquet(f"{path}/_profile")
+    """Build the index of all notices and store it at ``path`` (replacing it); returns it read back."""
+    lsh.write_index(index_of(notice_features(spark, data_dir)), path)
     write_marker(spark, f"{path}/_built")
     return read_index(spark, path)
 
 
 def stored_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored signature-group index and notice-to-group map of the current notices."""
-    stored_index(spark, data_dir)
-    path = index_path(spark, data_dir)
-    gindex = spark.read.parquet(f"{path}/_groups").select(F.col("band").cast("int"), "bucket_key", "group", "size")
-    return gindex, spark.read.parquet(f"{path}/_members")
+    """The signature-group form of the index and the notice-to-group map of the current notices, stored when first asked for."""
+    path = f"{index_path(spark, data_dir)}-groups"
+    if not marker_exists(spark, f"{path}/_built"):
+        gindex, members = lsh.group_index(notice_features(spark, data_dir).select("notice_id", "signature"))
+        lsh.write_index(gindex, f"{path}/index", placed=True)
+        members.write.mode("overwrite").parquet(f"{path}/members")
+        write_marker(spark, f"{path}/_built")
+    gindex = spark.read.schema("band int, bucket_key string, group string, size bigint").parquet(f"{path}/index")
+    return gindex.select("band", "bucket_key", "group", "size"), spark.read.parquet(f"{path}/members")
 
 
 def stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of every bucket, stored with the index."""
-    stored_index(spark, data_dir)
-    return spark.read.parquet(f"{index_path(spark, data_dir)}/_profile")
+    """The profile of every bucket, stored when first asked for."""
+    path = f"{index_path(spark, data_dir)}-profile"
+    if not marker_exists(spark, f"{path}/_built"):
+        memberships = lsh.lsh_index(notice_features(spark, data_dir), keep=["portal_id"])
+        profile(memberships).write.mode("overwrite").parquet(f"{path}/buckets")
+        write_marker(spark, f"{path}/_built")
+    return spark.read.parquet(f"{path}/buckets")
 
 
 def probe_candidates(spark: SparkSession, data_dir: str, probes: DataFrame) -> DataFrame:
@@ -409,9 +407,12 @@ def profile(members: DataFrame) -> DataFrame:
     """Size, dominant portal and its member count for every bucket; ``members`` are memberships with their ``portal_id``.
 
     Two aggregations: members per (bucket, portal), then per bucket the sum and
-    the portal with the largest count (ties to the smallest portal_id).
+    the portal with the largest count (ties to the smallest portal_id). Nearly
+    all buckets are small, so memberships are shuffled by bucket once, which
+    serves both.
     """
-    per_portal = members.groupBy("band", "bucket_key", "portal_id").agg(F.count(F.lit(1)).alias("c"))
+    placed = members.select("band", "bucket_key", "portal_id").repartition("band", "bucket_key")
+    per_portal = placed.groupBy("band", "bucket_key", "portal_id").agg(F.count(F.lit(1)).alias("c"))
     return per_portal.groupBy("band", "bucket_key").agg(
         F.sum("c").alias("size"), F.min(F.struct((-F.col("c")).alias("neg"), F.col("portal_id"))).alias("d")
     ).select("band", "bucket_key", "size", F.col("d.portal_id").alias("dominant_portal"), (-F.col("d.neg")).alias("dominant_portal_count"))
@@ -624,9 +625,8 @@ def append_index(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.da
     """Store the index of notices published before ``cutoff``, then append the full index twice."""
     docs = notice_features(spark, data_dir)
     path = new_work_dir(spark, "lsh_index")
-    early = notice_features(spark, data_dir).where(F.col("published_at") < F.lit(cutoff))
-    lsh.write_index(index_of(early), path)
-    full = stored_index(spark, data_dir)
+    lsh.write_index(index_of(docs.where(F.col("published_at") < F.lit(cutoff))), path)
+    full = index_of(docs)
     rows = []
     for append in (1, 2):
         before = read_index(spark, path).count()
@@ -648,6 +648,7 @@ def lookup(index_path: str, spark: SparkSession, band: int, bucket_key: str) ->
 def lookup_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the largest bucket, answered from the stored index by band and key."""
     docs = notice_features(spark, data_dir)
+    stored_index(spark, data_dir)
     top = hottest(stored_profile(spark, data_dir), 1).select("band", "bucket_key").first()
     if top is None:
         return spark.createDataFrame([], "band int, bucket_key string, notice_id string, portal_id string")
