@@ -6,11 +6,13 @@ All export lines, bills and codes below are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tillscope.operators.dedup import keep_first
 from tillscope.operators.integrity import dataset_checksum
 from tillscope.plans import sales
 from tillscope.sources.exports import parse_exports
@@ -180,3 +182,12 @@ def test_observed_checksum_equals_checksum_query(spark, tmp_path):
     direct = dataset_checksum(sales.read_curated(spark, path), sales.CHECKSUM_COLUMNS).first()
     assert int(written.row_count) == direct.row_count == 3
     assert written.checksum == direct.checksum
+
+
+def test_lines_are_sorted_once_to_keep_first_copies(spark):
+    lines = spark.createDataFrame([("S01", None, 1, "b", 2, "late"), ("S01", None, 1, "a", 9, "first"), ("S01", "x", 1, "c", 1, "only")],
+                                  "store_id string, bill_no string, line_no bigint, file_name string, line_number int, product_code string")
+    kept = keep_first(lines)
+    assert sorted(r.product_code for r in kept.collect()) == ["first", "only"]
+    plan = keep_first(lines)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
