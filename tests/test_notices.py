@@ -264,3 +264,12 @@ def test_bucket_keys_are_equal_only_for_equal_values(spark):
     first, second, third = (r[0] for r in rows.select(band_keys(F.col("signature"), 2, 2)).collect())
     assert first[0] == third[0] != second[0]
     assert first[1] == second[1] != third[1]
+
+
+def test_group_index_lists_only_buckets_with_candidates(spark):
+    rows = [("a", [1, 2, 3, 4]), ("b", [1, 2, 3, 4]), ("c", [1, 2, 7, 8]), ("d", [5, 6, 9, 9])]
+    gindex, members = lsh.group_index(spark.createDataFrame(rows, "notice_id string, signature array<bigint>"), bands=2, rows=2)
+    group = dict(members.collect())
+    assert group["a"] == group["b"] and len(set(group.values())) == 3
+    found = {(r["band"], r["group"], r["size"]) for r in gindex.collect()}
+    assert found == {(0, group["a"], 3), (0, group["c"], 3), (1, group["a"], 2)}

@@ -102,6 +102,8 @@ def group_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = B
     bucket structure is kept once per distinct signature: ``group_index`` has
     ``(band, bucket_key, group, size)`` with ``size`` the bucket's member count
     over all documents, and ``members`` maps ``id_col`` to its ``group``.
+    Most buckets hold a single document, which finds no candidate there, so
+    only buckets of two or more are listed.
     Signatures stay where they are. Only bucket keys are shuffled, once and by
     ranges, so that both sums and the stored table need no other order.
     """
@@ -109,11 +111,11 @@ def group_index(signatures: DataFrame, id_col: str = "notice_id", bands: int = B
     placed = lsh_index(grouped, "group", bands, rows).repartitionByRange("band", "bucket_key")
     counted = placed.groupBy("band", "bucket_key", "group").agg(F.count(F.lit(1)).alias("m"))
     size = F.sum("m").over(Window.partitionBy("band", "bucket_key"))
-    return counted.select("band", "bucket_key", "group", size.alias("size")), grouped.select(id_col, "group")
+    return counted.select("band", "bucket_key", "group", size.alias("size")).where("size > 1"), grouped.select(id_col, "group")
 
 
 def linked_groups(gindex: DataFrame, probe_groups: DataFrame) -> DataFrame:
-    """``(probe_group, group, min_size)``: groups sharing a bucket with each probe group (itself included)."""
+    """``(probe_group, group, min_size)``: groups sharing a bucket with each probe group (itself included, if any document shares one with it)."""
     p = gindex.join(probe_groups, "group", "left_semi").select("band", "bucket_key", F.col("group").alias("probe_group"), "size")
     c = gindex.select("band", "bucket_key", "group")
     return p.join(c, ["band", "bucket_key"]).groupBy("probe_group", "group").agg(F.min("size").alias("min_size"))

@@ -454,25 +454,28 @@ def retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also carries the probe's candidate count for no cap and for each bucket cap.
     Candidates are counted and looked up among groups of equal signatures, so
-    they are never listed one by one.
+    they are never listed one by one. Shingles are compared before the other
+    joins, so that they travel no further. The result is checkpointed: reports
+    write it and return it.
     """
     pairs = labelled_pairs(spark, data_dir)
     gindex, members = stored_groups(spark, data_dir)
     probes = members.join(_probes(spark, data_dir), F.col("notice_id") == F.col("probe_id"), "left_semi")
     linked = lsh.linked_groups(gindex, probes.select("group").distinct()).checkpoint()
     counts = lsh.candidate_counts(linked, members, BUCKET_CAPS)
-    rows = attach(pairs, pair_feature_table(spark, data_dir), ["shingles_5"])
+    rows = attach(pairs, pair_feature_table(spark, data_dir), ["shingles_5"]).select(
+        "notice_id_a", "notice_id_b", "label", jaccard(F.col("shingles_5_a"), F.col("shingles_5_b")).alias("true_similarity")
+    )
     group_of = lambda end: members.select(F.col("notice_id").alias(f"notice_id_{end}"), F.col("group").alias(f"group_{end}"))
     rows = rows.join(group_of("a"), "notice_id_a", "left").join(group_of("b"), "notice_id_b", "left")
     rows = rows.join(counts.withColumnRenamed("probe_group", "group_a"), "group_a", "left")
     link = linked.select(F.col("probe_group").alias("group_a"), F.col("group").alias("group_b"), "min_size")
     rows = rows.join(link, ["group_a", "group_b"], "left")
     return rows.select(
-        "notice_id_a", "notice_id_b", "label",
-        jaccard(F.col("shingles_5_a"), F.col("shingles_5_b")).alias("true_similarity"),
+        "notice_id_a", "notice_id_b", "label", "true_similarity",
         F.when(F.col("notice_id_a") != F.col("notice_id_b"), F.col("min_size")).alias("min_size"),
         *[F.coalesce(F.col(f"n_{c}"), F.lit(0)).cast("bigint").alias(f"n_{c}") for c in ("none", *BUCKET_CAPS)],
-    )
+    ).checkpoint()
 
 
 def pair_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
