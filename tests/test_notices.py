@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.minhash import PRIME, band_keys, coefficients, signature_batch
 from tillscope.functions.text import NOTICES_AT_A_TIME, _feature_batches, normalize, word_shingles
 from tillscope.operators import lsh
+from tillscope.operators.similarity_join import distinct_sets
 from tillscope.plans import notices as N
 from tillscope.sources.tables import path_exists
 
@@ -273,3 +274,11 @@ def test_group_index_lists_only_buckets_with_candidates(spark):
     assert group["a"] == group["b"] and len(set(group.values())) == 3
     found = {(r["band"], r["group"], r["size"]) for r in gindex.collect()}
     assert found == {(0, group["a"], 3), (0, group["c"], 3), (1, group["a"], 2)}
+
+
+def test_distinct_sets_have_short_ids_and_are_listed_once(spark):
+    rows = [("a", ["x", "y"]), ("b", ["y", "x"]), ("c", ["x"]), ("d", []), ("e", None), ("e", ["z"]), ("e", ["z"])]
+    sets, members = distinct_sets(spark.createDataFrame(rows, "id string, tokens array<string>"), "id", "tokens")
+    assert sorted((sorted(r["tokens"]), r["n"]) for r in sets.collect()) == [(["x"], 1), (["x", "y"], 2), (["z"], 1)]
+    ids = [r["set_id"] for r in members.collect()]
+    assert len(ids) == 5 and set(ids) == {r["set_id"] for r in sets.collect()} and {len(i) for i in ids} == {20}
