@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillscope.operators.dedup import keep_first
-from tillscope.operators.integrity import dataset_checksum
+from tillscope.operators.integrity import dataset_checksum, partial_digests
 from tillscope.plans import sales
 from tillscope.sources.exports import parse_exports
 
@@ -184,6 +184,12 @@ def test_observed_checksum_equals_checksum_query(spark, tmp_path):
     assert written.checksum == direct.checksum
 
 
+def test_each_line_is_digested_once(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "n int, word string")
+    plan = partial_digests(rows, ["n", "word"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == 1
+
+
 def test_lines_are_sorted_once_to_keep_first_copies(spark):
     lines = spark.createDataFrame([("S01", None, 1, "b", 2, "late"), ("S01", None, 1, "a", 9, "first"), ("S01", "x", 1, "c", 1, "only")],
                                   "store_id string, bill_no string, line_no bigint, file_name string, line_number int, product_code string")
