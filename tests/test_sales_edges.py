@@ -197,3 +197,23 @@ def test_lines_are_sorted_once_to_keep_first_copies(spark):
     assert sorted(r.product_code for r in kept.collect()) == ["first", "only"]
     plan = keep_first(lines)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_lines_of_a_large_store_are_shuffled_once_and_written_where_they_are(spark, tmp_path):
+    lines = [f"B{n // 3},{n % 3},P{n},1,2.00,SALE,2025-03-01T10:00:00" for n in range(60)]
+    df = raw(
+        spark,
+        {
+            "SALES_S01_20250301_T1.csv": [COMMA, *lines],
+            "SALES_S01_20250401_T1__R1.csv": [COMMA, *[line.replace(",SALE", ",VOID") for line in lines], ",,P,1,1.00,SALE,"],
+            "SALES_S02_20250401_T1.csv": [COMMA, lines[0]],
+        },
+    )
+    placed = sales.placed_by_store(parse_exports(df), df, lines_per_share=10)
+    found = sales.curate(placed, placed=["store_id", "share"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, sales.curate(parse_exports(df)).select(*found.columns).collect()))
+    assert placed.select("share").distinct().count() > 1
+    # The table has a file for each store, month and task, so few of them hold a store's lines.
+    sales.ingest(df, str(tmp_path / "curated"))
+    assert len(list((tmp_path / "curated").rglob("store_id=S01/*/month=3/*.parquet"))) == 1
