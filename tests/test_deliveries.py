@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillscope.operators.components import connected_components
 from tillscope.plans import notices, sales
@@ -78,6 +79,21 @@ def test_stream_follows_a_line_that_moves_between_months_and_survives_a_stop(spa
         assert sorted(map(tuple, sales_stream.read_revenue(spark, revenue).collect())) == sorted(map(tuple, sales.store_monthly(landed).collect()))
 
 
+def test_stream_keeps_the_lines_of_a_store_together_to_write_them_without_a_shuffle(spark, tmp_path):
+    state, revenue = str(tmp_path / "state"), str(tmp_path / "revenue")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        for batch, day in enumerate(("20250101", "20250102")):
+            files = {f"SALES_S{store:02}_{day}_1.csv": (2, [HEADER, *(line(f"{day}/{k}", 1, "1.00") for k in range(40))]) for store in range(1, 6)}
+            sales_stream.merge_batch(exports(spark, files), batch, state, revenue)
+            rows = spark.read.parquet(f"{state}/_pending/-{batch}/rows").select("store_id", F.input_file_name().alias("file"))
+            rows = rows.groupBy("store_id").agg(F.count_distinct("file"), F.count("*"))
+            assert sorted(map(tuple, rows.collect())) == [(f"S{store:02}", 1, 40 * (batch + 1)) for store in range(1, 6)]
+    finally:
+        spark.conf.set(coalesce, "true")
+
+
 def test_missing_days_start_with_the_first_file_or_the_opening(spark):
     names = ["SALES_S01_20250103_1.csv", "SALES_S01_20250106_1__R1.csv", "SALES_S02_20250101_1.csv", "SALES_S09_20250110_1.csv"]
     files = spark.createDataFrame([(n,) for n in names], "file_name string")
